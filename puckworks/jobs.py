@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from puckworks import schemas
 from puckworks.plans import dashboard, quality, reports
-from puckworks.plans.warehouse import STORED_MODELS, StoredWarehouse, Warehouse, built_warehouse, store_models
+from puckworks.plans.warehouse import STORED_MODELS, StoredWarehouse, Warehouse, built_warehouse, row_counts
 from puckworks.session import warehouse_dir
 from puckworks.sources.pictures import player_pictures_from_json
 from puckworks.sources.raw import RawTables, missing_to_null
@@ -138,31 +138,12 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the lookups and all ten models in dependency order, then run the checks.
 
     Returns one row per stored model with its row count. The quality report
-    of the build is stored as ``quality_report``; error-severity failures
-    are reported there, not raised, so a build of dirty data still
-    completes. Every table is replaced all-or-nothing, so a build stopped
-    midway and started again ends in the same state.
+    of the build is stored beside the models; error-severity failures are
+    reported there rather than raised, so a build of dirty data completes.
+    Dashboard questions on the same source snapshot then read this build.
     """
-    store = _store(spark)
-    raw = RawTables(spark, source_dir)
-    for name in ("country_mapping", "state_mapping", "team_logos"):
-        store.replace(raw.lookup(name), name)
-    stored_lookups = _StoredLookups(spark, source_dir, store)
-    wh = StoredWarehouse(spark, source_dir, store=store, raw=stored_lookups)
-    counts = store_models(wh)
-    store.replace(quality.quality_report(wh), "quality_report")
-    return counts
-
-
-class _StoredLookups(RawTables):
-    """Raw exports from the source folder, lookup lists from their stored copies."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore):
-        super().__init__(spark, source_dir)
-        self.store = store
-
-    def lookup(self, name: str) -> DataFrame:
-        return self.store.read(name)
+    wh = built_warehouse(spark, source_dir, rebuild=True)
+    return row_counts({name: wh.model(name) for name in STORED_MODELS})
 
 
 # ------------------------------------------------------------ dashboard questions

@@ -221,10 +221,22 @@ class ReadWarehouse(Warehouse):
 
 
 BUILD_MARKER = "_build_complete"
+LOOKUPS = ("country_mapping", "state_mapping", "team_logos")
 _builds: dict[tuple[str, str], ReadWarehouse] = {}
 _build_lock = threading.Lock()
 
 
+class _StoredLookups(RawTables):
+    """Raw exports from the source folder, lookup lists from their stored copies."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore):
+        super().__init__(spark, source_dir)
+        self.store = store
+
+    def lookup(self, name: str) -> DataFrame:
+        return self.store.read(name)
+
+
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Digest of the input files' paths, sizes and modification times.
 
@@ -237,23 +249,46 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha256(repr(rows).encode()).hexdigest()[:24]
 
 
-def built_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> ReadWarehouse:
+def snapshot_store(spark: SparkSession, source_dir: str, root: str | None = None) -> tuple[str, TableStore]:
+    """The store holding builds of the current snapshot of ``source_dir``."""
+    fingerprint = source_fingerprint(spark, source_dir)
+    return fingerprint, TableStore(spark, f"{root or warehouse_dir(spark)}/builds/{fingerprint}")
+
+
+def build_into(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+    """Store the lookups, the ten models in dependency order and the quality report.
+
+    Each table is replaced all-or-nothing and the build counts as complete
+    only when its marker is written last, so a build stopped midway and
+    started again ends in the same state as an uninterrupted one. Returns
+    one row per stored model with its row count.
+    """
+    from puckworks.plans.quality import quality_report
+
+    raw = RawTables(spark, source_dir)
+    for name in LOOKUPS:
+        store.replace(raw.lookup(name), name)
+    wh = StoredWarehouse(spark, source_dir, store=store, raw=_StoredLookups(spark, source_dir, store))
+    counts = store_models(wh)
+    store.replace(quality_report(wh), "quality_report")
+    store.replace(spark.createDataFrame([(store.root,)], "build string"), BUILD_MARKER)
+    return counts
+
+
+def built_warehouse(spark: SparkSession, source_dir: str, root: str | None = None, rebuild: bool = False) -> ReadWarehouse:
     """The warehouse of the current snapshot of ``source_dir``, building it if needed.
 
-    Builds are stored per snapshot under ``<warehouse>/builds/<fingerprint>``;
-    a build counts only once its completion marker is written, so a build
-    stopped midway is simply redone. Questions asked of the result read the
-    stored models, as a dashboard reads tables its nightly build wrote.
+    Builds are stored per snapshot under ``<warehouse>/builds/<fingerprint>``.
+    Questions asked of the result read the stored models, as a dashboard
+    reads the tables its scheduled build wrote.
     """
-    fingerprint = source_fingerprint(spark, source_dir)
-    key = (spark.sparkContext.applicationId, fingerprint)
+    fingerprint, store = snapshot_store(spark, source_dir, root)
+    key = (spark.sparkContext.applicationId, store.root)
     with _build_lock:
-        if key in _builds:
+        if key in _builds and not rebuild:
             return _builds[key]
-        store = TableStore(spark, f"{root or warehouse_dir(spark)}/builds/{fingerprint}")
-        if not store.exists(BUILD_MARKER):
-            store_models(StoredWarehouse(spark, source_dir, store=store))
-            store.replace(spark.createDataFrame([(fingerprint,)], "fingerprint string"), BUILD_MARKER)
-        wh = ReadWarehouse(spark, source_dir, store)
+        if rebuild or not store.exists(BUILD_MARKER):
+            build_into(spark, source_dir, store)
+        wh = ReadWarehouse(spark, source_dir, store, raw=_StoredLookups(spark, source_dir, store))
         _builds[key] = wh
         return wh
