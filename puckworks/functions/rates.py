@@ -4,8 +4,13 @@ Rates divide a count by minutes of ice time. Minutes are ``seconds / 60``
 rounded half-up to 6 places, the quotient is rounded half-up to 6 places,
 and that is rounded half-up to the output scale. Doing the same in floating
 point drifts (7 goals in 7 seconds is 3599.99 per 60, not 3600), so every
-step here is integer arithmetic on ``decimal(38,0)`` values, which Spark
-evaluates exactly and inside generated code.
+step here is exact integer arithmetic on 64-bit longs (SQL ``div``), which
+Spark evaluates inside generated code without allocating decimals.
+
+Longs bound the inputs: a rate's numerator (count times 60 for per-60
+rates) must stay below :data:`MAX_NUMERATOR` and seconds below
+:data:`MAX_SECONDS`. A value beyond either raises an error instead of
+returning a wrong number.
 
 :func:`with_rates` adds many rates to a DataFrame in three projections
 (minutes, quotients, rounding). Each step then refers to plain columns, so
@@ -21,36 +26,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MICRO = 10**6
+# Largest numerator and seconds for which every intermediate fits in a long.
+MAX_NUMERATOR = 4_000_000
+MAX_SECONDS = 4_000_000_000_000
 
 
-def _dec(c: Column | int) -> Column:
+def _long(c: Column | int) -> Column:
     col = c if isinstance(c, Column) else F.lit(c)
-    return col.cast("decimal(38,0)")
+    return col.cast("bigint")
 
 
 def div_half_up(num: Column | int, den: Column | int) -> Column:
-    """``round_half_up(num / den)`` for integral operands, as ``decimal(38,0)``.
+    """``round_half_up(num / den)`` for integral operands, as bigint.
 
-    Half-way cases round away from zero. NULL operands give NULL. Best used
-    on column references: each operand appears several times in the result.
+    Half-way cases round away from zero. NULL operands give NULL. Exact while
+    ``2 * |num| + |den|`` fits in a long. Best used on column references:
+    each operand appears several times in the result.
     """
-    n, d = _dec(num), _dec(den)
+    n, d = _long(num), _long(den)
     a = F.abs(n) * 2 + F.abs(d)
     b = F.abs(d) * 2
-    # (a - a % b) is an exact multiple of b, so this division is exact.
-    q = ((a - a % b) / b).cast("decimal(38,0)")
+    q = F.call_function("div", a, b)
     negative = (n < 0) != (d < 0)
     return F.when(negative & (q != 0), -q).otherwise(q)
 
 
+def _bounded(value: Column, limit: int, what: str) -> Column:
+    return F.when(F.abs(value) < F.lit(limit), value).otherwise(
+        F.when(value.isNotNull(), F.raise_error(F.lit(f"{what} out of the exact range of rates")))
+    )
+
+
 def micro_minutes(seconds: Column) -> Column:
     """Minutes in millionths: ``seconds / 60`` rounded half-up to 6 places, times 10^6."""
-    return div_half_up(_dec(seconds) * _MICRO, 60)
+    return div_half_up(_bounded(_long(seconds), MAX_SECONDS, "seconds") * _MICRO, 60)
 
 
 def whole_minutes(seconds: Column) -> Column:
     """Seconds to minutes rounded half-up to a whole number, as bigint."""
-    return div_half_up(seconds, 60).cast("bigint")
+    return div_half_up(seconds, 60)
 
 
 def guarded_percentage(num: Column, den: Column, scale: int = 2) -> Column:
@@ -87,13 +101,16 @@ def with_rates(df: DataFrame, rates: Sequence[Rate]) -> DataFrame:
     def guarded_minutes(seconds: str, zero_as: str) -> Column:
         s = F.col(seconds)
         if zero_as == "minute":
-            return F.when(s == 0, F.lit(_MICRO).cast("decimal(38,0)")).otherwise(micro_minutes(s))
+            return F.when(s == 0, F.lit(_MICRO).cast("bigint")).otherwise(micro_minutes(s))
         return micro_minutes(F.when(s == 0, F.lit(1)).otherwise(s))
 
     staged = df.select(
         *base,
         *[guarded_minutes(s, z).alias(m) for (s, z), m in minutes.items()],
-        *[(_dec(r.numerator) * (60 if r.per60 else 1)).alias(f"_n{i}") for i, r in enumerate(rates)],
+        *[
+            _bounded(_long(r.numerator) * (60 if r.per60 else 1), MAX_NUMERATOR, "numerator").alias(f"_n{i}")
+            for i, r in enumerate(rates)
+        ],
     )
     staged = staged.select(
         *base,
@@ -117,5 +134,6 @@ def per_minute_rate(count: Column, seconds: Column, scale: int) -> Column:
     Prefer :func:`with_rates` when a table carries several rates.
     """
     guarded = F.when(seconds == 0, F.lit(1)).otherwise(seconds)
-    q = div_half_up(_dec(count) * (_MICRO * _MICRO), micro_minutes(guarded))
+    numerator = _bounded(_long(count), MAX_NUMERATOR, "numerator")
+    q = div_half_up(numerator * (_MICRO * _MICRO), micro_minutes(guarded))
     return div_half_up(q, 10 ** (6 - scale)).cast("double") / F.lit(float(10**scale))
