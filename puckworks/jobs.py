@@ -154,6 +154,16 @@ def scoring_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.scoring_leaders(_wh(spark, source_dir))
 
 
+def season_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's season view for the default filter, as one long table."""
+    return dashboard.season_view(_wh(spark, source_dir))
+
+
+def career_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's career view for the default filter, as one long table."""
+    return dashboard.career_view(_wh(spark, source_dir))
+
+
 def leaderboard_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.leaderboard_cohort(_wh(spark, source_dir))
 

@@ -472,3 +472,92 @@ def smallest_id(df: DataFrame, column: str, as_number: bool = False) -> DataFram
     """One-row DataFrame holding the smallest non-NULL value of ``column``."""
     v: Column = c(column).cast("bigint") if as_number else c(column)
     return df.where(c(column).isNotNull()).agg(F.min(v).alias(column))
+
+
+# ------------------------------------------------------------ whole views
+
+VIEW_COLUMNS = (
+    "section", "rank", "player_id", "team_id", "season_start", "label",
+    "full_name", "primary_position", "team_name", "metric", "value",
+)
+
+
+def _section(df: DataFrame, section: str, metrics: dict[str, str], label: Column | None = None,
+             rank: str | None = None) -> DataFrame:
+    """Rows of ``df`` in the long view shape, one row per (input row, metric)."""
+
+    def col_or_null(name: str, kind: str) -> Column:
+        return c(name).cast(kind) if name in df.columns else F.lit(None).cast(kind)
+
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), c(src).cast("double").alias("value")) for m, src in metrics.items()
+    ]))
+    return df.select(
+        F.lit(section).alias("section"),
+        (c(rank).cast("int") if rank else F.lit(None).cast("int")).alias("rank"),
+        col_or_null("player_id", "bigint").alias("player_id"),
+        col_or_null("team_id", "bigint").alias("team_id"),
+        col_or_null("season_start", "bigint").alias("season_start"),
+        (label if label is not None else F.lit(None).cast("string")).alias("label"),
+        col_or_null("full_name", "string").alias("full_name"),
+        col_or_null("primary_position", "string").alias("primary_position"),
+        col_or_null("team_name", "string").alias("team_name"),
+        pairs.alias("_m"),
+    ).select(*VIEW_COLUMNS[:-2], "_m.metric", "_m.value")
+
+
+def _box_section(wh: Warehouse, f: CohortFilter) -> DataFrame:
+    box = position_box_stats(wh, f)
+    return _section(box, "position_box", {k: k for k in
+                    ("n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")})
+
+
+def _special_sections(wh: Warehouse, f: CohortFilter) -> DataFrame:
+    pp = _section(top_power_play(wh, f), "top_power_play",
+                  {"total_pp_points_per_60minute": "total_pp_points_per_60minute"}, c("season_label"), "rank")
+    pk = _section(top_penalty_kill(wh, f), "top_penalty_kill",
+                  {"total_sh_points_per_60minute": "total_sh_points_per_60minute"}, c("season_label"), "rank")
+    return pp.unionByName(pk)
+
+
+def season_view(wh: Warehouse, f: CohortFilter = ALL) -> DataFrame:
+    """Everything the season view shows for one filter, as one long table.
+
+    Sections: the leaderboard cohort, the best offensive and defensive
+    seasons, box-plot numbers by position, and the special-teams top tens.
+    """
+    cohort = leaderboard_cohort(wh, f)
+    label = season_label(c("season_start"))
+    return (
+        _section(cohort, "leaderboard", {"total_points_per_60minute": "total_points_per_60minute",
+                                         "games_played": "games_played"}, label)
+        .unionByName(_section(best_offensive_season(wh, f), "best_offensive_season",
+                              {"total_points_per_60minute": "total_points_per_60minute"}, c("season_label")))
+        .unionByName(_section(best_defensive_season(wh, f), "best_defensive_season",
+                              {"defensive_score": "defensive_score"}, c("season_label")))
+        .unionByName(_box_section(wh, f))
+        .unionByName(_special_sections(wh, f))
+    )
+
+
+def career_view(wh: Warehouse, f: CohortFilter = ALL) -> DataFrame:
+    """Everything the career view shows for one filter, as one long table.
+
+    Sections: the career rollup, the best offensive and defensive careers
+    (with every team played for in ``team_name``, comma-separated), box-plot
+    numbers by position, and the special-teams top tens.
+    """
+    careers = career_rollup(wh, f).join(wh.dim_player.select("player_id", "primary_position"), "player_id", "left")
+    span = season_label(c("season_from"), c("season_to"))
+    best_off = best_offensive_career(wh, f).withColumn("team_name", F.array_join("team_names", ", "))
+    best_def = best_defensive_career(wh, f).withColumn("team_name", F.array_join("team_names", ", "))
+    return (
+        _section(careers, "careers", {"avg_points_per_60min": "avg_points_per_60min",
+                                      "games_played": "games_played"}, span)
+        .unionByName(_section(best_off, "best_offensive_career",
+                              {"avg_points_per_60min": "avg_points_per_60min"}, c("career_label")))
+        .unionByName(_section(best_def, "best_defensive_career",
+                              {"defensive_score": "defensive_score"}, c("career_label")))
+        .unionByName(_box_section(wh, f))
+        .unionByName(_special_sections(wh, f))
+    )

@@ -46,8 +46,9 @@ def upsert_game_stream(spark: SparkSession, records: DataFrame, root: str, order
         incoming = models.convert_game(models.src_game(arrived), keep=[order])
         stored = ledger.read_latest("games", table_schema)
         ids = incoming.select("game_id").distinct()
-        untouched = stored.join(ids, "game_id", "left_anti")
-        contenders = stored.join(ids, "game_id", "left_semi").unionByName(incoming)
+        untouched = stored.join(ids, "game_id", "left_anti").select(*table_schema.fieldNames())
+        contenders = stored.join(ids, "game_id", "left_semi").select(*table_schema.fieldNames())
+        contenders = contenders.unionByName(incoming.select(*table_schema.fieldNames()))
         decided = dedup.keep_one_per_key(contenders, ["game_id"], _winner_order(order), largest=True)
         current = untouched.unionByName(decided.select(*table_schema.fieldNames()))
         ledger.commit(batch_id, {"games": ledger.write(batch_id, "games", current)})

@@ -140,7 +140,8 @@ def ingest_stat_lines(
         lines_of_seasons = all_kept.join(season_games.select("game_id"), "game_id", "left_semi")
         recomputed = _season_rows(lines_of_seasons, season_games, teams)
         stored = ledger.read_latest("season", season_schema)
-        current = stored.join(seasons, "season_start", "left_anti").unionByName(recomputed)
+        kept = stored.join(seasons, "season_start", "left_anti").select(*season_schema.fieldNames())
+        current = kept.unionByName(recomputed.select(*season_schema.fieldNames()))
         return ledger.write(batch_id, "season", current)
 
     run_available(lines, process, f"{root}/checkpoint")
