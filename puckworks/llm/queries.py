@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puckworks.llm import byte_pairs, exact_copies, mixing, neighbours, secret_scan, token_counts
+from puckworks.llm import byte_pairs, exact_copies, mixing, near_copies, neighbours, secret_scan, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every vector whose id is divisible by 50."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by similar word shingles, with the smallest id of their group."""
+    return near_copies.find_near_copies(_table(spark, folder, "documents"))

@@ -29,9 +29,9 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
             if end - first >= width:
                 yield np.unique(runs[first : end - width + 1])
             elif end > first:
-                whole = np.uint64(end - first)
-                for h in hashes[first:end]:
-                    whole = whole * _FACTOR + h
-                yield mixed(np.array([whole]))
+                whole = np.array([end - first], np.uint64)
+                for i in range(first, end):
+                    whole = whole * _FACTOR + hashes[i]
+                yield mixed(whole)
             else:
                 yield np.empty(0, np.uint64)
