@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puckworks.llm import byte_pairs, exact_copies, mixing, near_copies, neighbours, secret_scan, token_counts
+from puckworks.llm import byte_pairs, exact_copies, languages, mixing, near_copies, neighbours, passages, secret_scan, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by similar word shingles, with the smallest id of their group."""
     return near_copies.find_near_copies(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return languages.identify_languages(_table(spark, folder, "documents"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of every document that other documents hold as well."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the ``labels`` table."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

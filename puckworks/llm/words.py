@@ -38,6 +38,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text begins (with the end last)."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -78,7 +83,7 @@ class Words:
     @classmethod
     def of(cls, data: np.ndarray, offsets: np.ndarray) -> Words:
         """Words between ASCII white space, with A-Z lower-cased."""
-        data = _LOWER[data]
+        data = lowered(data)
         inner = ~_SPACE[data]
         begins, ends = inner.copy(), inner.copy()
         begins[1:] &= ~inner[:-1]
