@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from heapq import heappop, heappush
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from puckworks.llm.intermediate import stored
@@ -76,7 +76,8 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.7, most: int = CYCLE)
     return {r["source"]: float(r["size"]) ** exponent for r in rows}
 
 
-_KEY = F.xxhash64("doc_id", "source", "text")
+def _order_key() -> Column:
+    return F.xxhash64("doc_id", "source", "text")
 
 
 def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_bytes: int = BLOCK_BYTES, cycle: int = CYCLE) -> DataFrame:
@@ -104,7 +105,7 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
     known = F.broadcast(spark.createDataFrame(list(shares.items()), "known_source string, share long"))
 
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
-    rows = stored(docs.select("doc_id", "source", _KEY.alias("order_key"), size.alias("size")))
+    rows = stored(docs.select("doc_id", "source", _order_key().alias("order_key"), size.alias("size")))
     counts = rows.groupBy("source").agg(F.ceil(F.count("*") / NUMBERED).alias("ranges"))
     sources = counts.join(known, F.col("source").eqNullSafe(F.col("known_source")), "left").select(
         F.col("source").alias("known_source"),
@@ -130,5 +131,5 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
 def arrange(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """All documents, written out in the mixed order: partitions and rows follow it."""
     order = schedule(docs, weights).select("slot", F.col("order_key").alias("_key")).dropDuplicates(["_key"])
-    placed = docs.withColumn("_own", _KEY).join(order, F.col("_own") == F.col("_key"))
+    placed = docs.withColumn("_own", _order_key()).join(order, F.col("_own") == F.col("_key"))
     return placed.repartitionByRange("slot", "_key").sortWithinPartitions("slot", "_key").select(*docs.columns)
