@@ -12,18 +12,19 @@ documents does not bring them all together. At a similarity of 0.8, two
 sketches share so many hashes that a link is missed with a probability below
 one in a billion (see SKETCH).
 
-Links are sought in two turns. The first verifies, for each set, only its
-closest candidates; this joins groups of near copies without listing all their
+Links are sought in two turns. The first verifies, for each set, only the
+closest candidates in its part of the tree; this joins groups of near copies without listing all their
 pairs. The second verifies every remaining candidate pair whose two sets are
 not in one component yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +57,9 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, id, sketch, count vector and sketch marks of each document's shingle set."""
+    """Size, id, sketch and count vector of each document's shingle set."""
     for batch in batches:
-        sizes, ids, sketches, counts, marks = [], [], [], [], []
+        sizes, ids, sketches, counts = [], [], [], []
         for found in shingle_sets(batch.column("text")):
             sizes.append(len(found))
             # The sum of evenly spread hashes, mixed with the size, stands for the set.
@@ -66,16 +67,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketches.append(_signed(found[:SKETCH]))
             grouped = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
             counts.append(np.minimum(grouped, _OVERFLOW).astype(np.uint8).tobytes())
-            marks.append(((found[:SKETCH] >> np.uint64(8)) & np.uint64(0xFFFF)).astype(np.uint16).tobytes().ljust(2 * SKETCH, b"\0"))
         columns = [
             batch.column("doc_id"),
             pa.array(sizes, pa.int64()),
             pa.array(ids, pa.int64()),
             pa.array(sketches, pa.list_(pa.int64())),
             pa.array(counts, pa.binary()),
-            pa.array(marks, pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch", "counts", "marks"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch", "counts"])
 
 
 class CountTree:
@@ -95,11 +94,14 @@ class CountTree:
             order = points[np.argsort(own[:, widest], kind="stable")]
             pending += [order[: len(order) // 2], order[len(order) // 2 :]]
 
+    def neighbours(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Index pairs of points in the same box or in two that follow each other."""
+        for own, following in zip(self.leaves, [*self.leaves[1:], self.leaves[0][:0]]):
+            a, b = np.triu_indices(len(own), 1)
+            yield np.concatenate([own[a], np.repeat(own, len(following))]), np.concatenate([own[b], np.tile(following, len(own))])
+
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Index pairs of points whose boxes may hold similar sets, each pair once."""
-        if len(self.leaves) == 1:
-            yield np.triu_indices(len(self.counts), 1)
-            return
         upper = np.stack([self.counts[x].max(axis=0) for x in self.leaves])
         fewest = np.array([self.sizes[x].min() for x in self.leaves])
         for i, own in enumerate(self.leaves):
@@ -113,21 +115,44 @@ class CountTree:
                 yield np.repeat(own, len(others)), np.tile(others, len(own))
 
 
-def possible_pairs(counts: np.ndarray, sizes: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index pairs that may be similar, with the upper bound of their similarity."""
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for all_a, all_b in CountTree(counts, sizes).pairs():
+def _pairs_within(cuts: np.ndarray, counts: np.ndarray, sizes: np.ndarray, nearby: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of rows between the same two cuts; a tree thins them out where there are many rows."""
+    starts, lengths = cuts[:-1], np.diff(cuts)
+    for length in np.unique(lengths):
+        places = starts[lengths == length]
+        if length <= LEAF:
+            a, b = np.triu_indices(length, 1)
+            yield (places[:, None] + a).ravel(), (places[:, None] + b).ravel()
+            continue
+        for start in places:
+            tree = CountTree(counts[start : start + length], sizes[start : start + length])
+            for a, b in tree.neighbours() if nearby else tree.pairs():
+                yield a + start, b + start
+
+
+def possible_pairs(
+    pairs: Iterable[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray, sketches: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The given index pairs that may be similar, with the upper bound of their similarity.
+
+    Two sets meet under every hash that both their sketches offer. They are
+    given only under the first of these.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for all_a, all_b in pairs:
         for start in range(0, len(all_a), PAIRS):
             a, b = all_a[start : start + PAIRS], all_b[start : start + PAIRS]
-            both = sizes[a] + sizes[b]
-            overlap = np.minimum(counts[a], counts[b]).sum(axis=1, dtype=np.int64)
-            over = (counts[a] == _OVERFLOW).any(axis=1) | (counts[b] == _OVERFLOW).any(axis=1)
-            overlap = np.where(over, np.minimum(sizes[a], sizes[b]), np.minimum(overlap, np.minimum(sizes[a], sizes[b])))
+            both, fewer = sizes[a] + sizes[b], np.minimum(sizes[a], sizes[b])
+            overlap = np.minimum(counts[a], counts[b]).sum(axis=1, dtype=np.uint16).astype(np.int64)
+            if both.max(initial=0) > _OVERFLOW:
+                over = (counts[a] == _OVERFLOW).any(axis=1) | (counts[b] == _OVERFLOW).any(axis=1)
+                overlap[over] = fewer[over]
             near = np.flatnonzero(9 * overlap >= 4 * both)
-            a, b, overlap, both = a[near], b[near], overlap[near], both[near]
-            large = (sizes[a] >= SKETCH) & (sizes[b] >= SKETCH)
-            shared = (marks[a][:, :, None] == marks[b][:, None, :]).any(axis=2).sum(axis=1)
-            near = ~large | (shared > LEFT_OUT)
+            a, b, overlap, both, fewer = a[near], b[near], overlap[near], both[near], fewer[near]
+            same = (sketches[a][:, :, None] == sketches[b][:, None, :]) & (sketches[a] != 0)[:, :, None]
+            offered = same[:, : SKETCH - LEFT_OUT, : SKETCH - LEFT_OUT].any(axis=2)
+            first = sketches[a, offered.argmax(axis=1)] == keys[a]
+            near = first & ((fewer < SKETCH) | (same.any(axis=2).sum(axis=1) > LEFT_OUT))
             found.append((a[near], b[near], (overlap / (both - overlap))[near]))
     return tuple(map(np.concatenate, zip(*found)))
 
@@ -142,58 +167,44 @@ def _closest(a: np.ndarray, b: np.ndarray, bound: np.ndarray) -> np.ndarray:
 
 
 def _compare(first_turn: bool):
-    """A task's work: read the members of one place after another and give their possible pairs."""
+    """A task's work: go through the members of one place after another and give their possible pairs."""
 
-    def pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids, roots, parts = (rows.column(c).to_numpy() for c in ("set_id", "root", "part"))
-        sizes = rows.column("n_shingles").to_numpy()
+    def pairs(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+        ids, keys, roots, parts, sizes = (rows.column(c).to_numpy() for c in ("set_id", "key", "root", "part", "n_shingles"))
         counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint8).reshape(-1, GROUPS)
-        marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), np.uint16).reshape(-1, SKETCH)
-        a, b, bound = possible_pairs(counts, sizes, marks)
-        if first_turn:
-            chosen = _closest(a, b, bound)
-        else:
-            # Two parts that meet here have been compared within themselves elsewhere.
-            apart = parts[a] != parts[b] if parts.min() != parts.max() else True
-            chosen = np.flatnonzero((roots[a] != roots[b]) & apart)
-        return ids[a[chosen]], ids[b[chosen]]
+        offered = rows.column("sketch").combine_chunks()
+        lengths = pa.compute.list_value_length(offered).to_numpy(zero_copy_only=False)
+        sketches = np.zeros((rows.num_rows, SKETCH), np.int64)
+        sketches[np.arange(SKETCH) < lengths[:, None]] = offered.flatten().to_numpy()
+        # Where two parts of a block meet, each has been compared within itself elsewhere.
+        meeting = np.repeat(np.minimum.reduceat(parts, cuts[:-1]) != np.maximum.reduceat(parts, cuts[:-1]), np.diff(cuts))
+
+        def apart() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for a, b in _pairs_within(cuts, counts, sizes, nearby=first_turn):
+                open_ = (roots[a] != roots[b]) & ((parts[a] != parts[b]) | ~meeting[a])
+                yield a[open_], b[open_]
+
+        a, b, bound = possible_pairs(apart(), keys, counts, sizes, sketches)
+        chosen = _closest(a, b, bound) if first_turn else slice(None)
+        a, b = ids[a[chosen]], ids[b[chosen]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def places() -> Iterator[pa.Table]:
-            held: list[pa.Table] = []
-            last = None
-            for batch in batches:
-                table = pa.Table.from_batches([batch])
-                place = np.stack([table.column("key").to_numpy(), table.column("meeting").to_numpy()])
-                cuts = np.flatnonzero((np.diff(place, axis=1) != 0).any(axis=0)) + 1
-                for start, end in zip([0, *cuts], [*cuts, table.num_rows]):
-                    if held and last != tuple(place[:, start]):
-                        yield pa.concat_tables(held)
-                        held = []
-                    held.append(table.slice(start, end - start))
-                    last = tuple(place[:, start])
-            if held:
-                yield pa.concat_tables(held)
-
-        seen: list[tuple[np.ndarray, np.ndarray]] = []
-        for rows in places():
-            if rows.num_rows > 1:
-                seen.append(pairs(rows))
-            if sum(len(a) for a, _ in seen) > PAIRS or len(seen) > PAIRS:
-                yield _pair_batch(seen)
-                seen = []
-        if seen:
-            yield _pair_batch(seen)
+        held = None  # rows of the last place, which may go on in the next batch
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            place = np.stack([rows.column("key").to_numpy(), rows.column("meeting").to_numpy()])
+            cuts = np.concatenate([[0], np.flatnonzero((np.diff(place, axis=1) != 0).any(axis=0)) + 1])
+            held = rows.slice(cuts[-1])
+            if len(cuts) > 1:
+                yield pairs(rows.slice(0, cuts[-1]), cuts)
+        if held is not None and held.num_rows:
+            yield pairs(held, np.array([0, held.num_rows]))
 
     return run
 
 
-def _pair_batch(seen: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    a, b = (np.concatenate(x) for x in zip(*seen))
-    pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets are similar enough."""
     for batch in batches:
@@ -224,7 +235,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _members(blocks: DataFrame, sets: DataFrame, meeting: Column) -> DataFrame:
     """Members of each block with what is compared, those of one meeting side by side."""
-    rows = blocks.withColumn("meeting", meeting).join(sets.select("set_id", "n_shingles", "counts", "marks"), "set_id")
+    rows = blocks.withColumn("meeting", meeting).join(sets.select("set_id", "n_shingles", "counts", "sketch"), "set_id")
     return rows.repartition("key", "meeting").sortWithinPartitions("key", "meeting")
 
 
@@ -240,16 +251,18 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, sketch array<long>, counts binary, marks binary"))
+    described = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, sketch array<long>, counts binary"))
     filled = described.where("n_shingles > 0")
-    what = F.struct("n_shingles", "sketch", "counts", "marks")
+    what = F.struct("n_shingles", "sketch", "counts")
     sets = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.any_value(what).alias("what")).select("set_id", "doc_id", "what.*"))
 
     hashes = sets.select("set_id", F.explode("sketch").alias("key"))
     common = hashes.agg(F.expr(f"approx_top_k(key, {COMMON}, {TRACKED})").alias("top")).select(F.explode("top").alias("top"))
     common = F.broadcast(common.where("top.count > 2").select(F.col("top.item").alias("key"), F.col("top.count").alias("often")))
-    ranked = hashes.join(common, "key", "left").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(0)).alias("often"), "key"))).alias("keys"))
-    keys = ranked.select("set_id", F.explode(F.slice("keys.key", 1, SKETCH - LEFT_OUT)).alias("key"))
+    by_rarity = F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(0)).alias("often"), "key")))
+    ranked = hashes.join(common, "key", "left").groupBy("set_id").agg(by_rarity["key"].alias("sketch"))
+    sets = stored(sets.drop("sketch").join(ranked, "set_id"))
+    keys = sets.select("set_id", F.explode(F.slice("sketch", 1, SKETCH - LEFT_OUT)).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     blocks = keys.join(shared, "key").withColumn("parts", F.ceil(F.col("members") / PART))
     blocks = stored(blocks.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).drop("members"))
