@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens a task remembers; the memory is emptied when it is full.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 _LEAF_BITS = 8
 _LEAF_MASK = (1 << _LEAF_BITS) - 1
@@ -53,17 +53,15 @@ class RankQueue:
         self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & _LEAF_MASK)
         self.root |= 1 << leaf
 
-    def pop(self) -> tuple[int, int] | None:
-        """The next (rank, position), or None when nothing is queued."""
+    def pop(self) -> tuple[int, int]:
+        """The next (rank, position); something must be queued, that is, ``root`` not 0."""
         root = self.root
-        if not root:
-            return None
         leaf = (root & -root).bit_length() - 1
         bits = self.leaves[leaf]
         low = bits & -bits
         rank = leaf << _LEAF_BITS | low.bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
+        position = heappop(bucket) if len(bucket) > 1 else bucket.pop()
         if not bucket:
             bits ^= low
             self.leaves[leaf] = bits
@@ -99,32 +97,35 @@ class ByteBpe(dict):
         if whole is not None:
             return (whole,)
         size = len(piece)
-        end = list(range(1, size + 1))  # end of the symbol that starts here; 0 once merged away
+        end = list(range(1, size + 1))  # end of the symbol that starts here
         before = list(range(-1, size - 1))  # start of the symbol to the left
+        # Rank of the pair that starts here; None if it is no merge or its first symbol is merged away.
+        pairs = [ranks.get(piece[i : i + 2]) for i in range(size - 1)]
+        pairs.append(None)
         queue = RankQueue()
-        for i in range(size - 1):
-            rank = ranks.get(piece[i : i + 2])
+        push, pop = queue.push, queue.pop
+        for i, rank in enumerate(pairs):
             if rank is not None:
-                queue.push(rank, i)
-        while (entry := queue.pop()) is not None:
-            rank, left = entry
-            right = end[left]
-            if not right or right == size:
-                continue
-            stop = end[right]
-            if ranks.get(piece[left:stop]) != rank:
+                push(rank, i)
+        while queue.root:
+            rank, left = pop()
+            if pairs[left] != rank:
                 continue
-            end[left], end[right] = stop, 0
+            right = end[left]
+            end[left] = stop = end[right]
+            pairs[right] = None
             if stop < size:
                 before[stop] = left
-                rank = ranks.get(piece[left : end[stop]])
+                pairs[left] = rank = ranks.get(piece[left : end[stop]])
                 if rank is not None:
-                    queue.push(rank, left)
+                    push(rank, left)
+            else:
+                pairs[left] = None
             if left:
                 start = before[left]
-                rank = ranks.get(piece[start:stop])
+                pairs[start] = rank = ranks.get(piece[start:stop])
                 if rank is not None:
-                    queue.push(rank, start)
+                    push(rank, start)
         ids, i = [], 0
         while i < size:
             ids.append(ranks[piece[i : end[i]]])
