@@ -14,9 +14,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
+from typing import Any
 
 import pyarrow as pa
 import regex
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 #: How text is cut into pre-tokens before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pre-tokens a task remembers; the memory is emptied when it is full.
-REMEMBERED = 1_000_000
+#: Pre-tokens in each of the two halves of a task's memory (see Memory).
+REMEMBERED = 300_000
 
 _LEAF_BITS = 8
 _LEAF_MASK = (1 << _LEAF_BITS) - 1
@@ -70,26 +71,39 @@ class RankQueue:
         return rank, position
 
 
-class ByteBpe(dict):
-    """Encoder and decoder over a table of token bytes and ranks.
+class Memory(dict):
+    """Results of ``compute`` by pre-token, worked out when first asked for.
 
-    As a mapping it gives the ids of a pre-token and remembers them.
+    When the newer half is full, it takes the place of the older one. What is
+    asked for again moves on to the new half, so common pre-tokens stay.
     """
 
-    def __init__(self, rank_file: bytes) -> None:
+    def __init__(self, compute: Callable[[bytes], Any]) -> None:
         super().__init__()
+        self.compute = compute
+        self.older: dict[str, Any] = {}
+
+    def __missing__(self, piece: str) -> Any:
+        found = self.older.get(piece)
+        if found is None:
+            found = self.compute(piece.encode())
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = found
+        return found
+
+
+class ByteBpe:
+    """Encoder and decoder over a table of token bytes and ranks."""
+
+    def __init__(self, rank_file: bytes) -> None:
+        self.memory = Memory(self.merge)
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.merge(piece.encode())
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = ids
-        return ids
-
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Ids of one pre-token."""
         ranks = self.ranks
@@ -134,7 +148,7 @@ class ByteBpe(dict):
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; none for an empty or missing one."""
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text or ""))))
+        return list(chain.from_iterable(map(self.memory.__getitem__, self.split(text or ""))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

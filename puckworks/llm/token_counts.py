@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puckworks.llm.byte_pairs import REMEMBERED, SPLIT_PATTERN
+from puckworks.llm.byte_pairs import SPLIT_PATTERN, Memory
 
 
 def byte_symbols() -> list[str]:
@@ -31,14 +31,11 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in own else next(spare)) for b in range(256)]
 
 
-class TokenCounter(dict):
-    """Counts tokens as the tokenizer described by a JSON file would.
-
-    As a mapping it gives the count of a pre-token and remembers it.
-    """
+class TokenCounter:
+    """Counts tokens as the tokenizer described by a JSON file would."""
 
     def __init__(self, vocabulary: str) -> None:
-        super().__init__()
+        self.memory = Memory(self.merged)
         described = json.loads(vocabulary)
         merges = (m if isinstance(m, list) else m.split(" ") for m in described["model"]["merges"])
         self.ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
@@ -47,16 +44,9 @@ class TokenCounter(dict):
         special = sorted((t["content"] for t in described["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
 
-    def __missing__(self, piece: str) -> int:
-        count = self.merged(piece)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = count
-        return count
-
-    def merged(self, piece: str) -> int:
+    def merged(self, piece: bytes) -> int:
         """Initial symbols of one pre-token less the merges they undergo."""
-        symbols: list[str | None] = [self.symbols[b] for b in piece.encode()]
+        symbols: list[str | None] = [self.symbols[b] for b in piece]
         size, ranks = len(symbols), self.ranks
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         heap = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
@@ -83,9 +73,9 @@ class TokenCounter(dict):
         """Tokens of a whole text. A special token's string in the text is one token."""
         text = text or ""
         if self.special is None or not (found := self.special.findall(text)):
-            return sum(map(self.__getitem__, self.split(text)))
+            return sum(map(self.memory.__getitem__, self.split(text)))
         parts = self.special.split(text)
-        return len(found) + sum(sum(map(self.__getitem__, self.split(part))) for part in parts)
+        return len(found) + sum(sum(map(self.memory.__getitem__, self.split(part))) for part in parts)
 
 
 _counters: dict[str, TokenCounter] = {}
