@@ -46,7 +46,7 @@ PART = 2_048
 #: Points of a leaf of the tree, and closest candidates of a set in the first turn.
 LEAF, CLOSEST = 32, 2
 #: Pairs of vectors compared at once.
-PAIRS = 32_768
+PAIRS = 8_192
 
 _SIMILAR = 0.8
 _OVERFLOW = 255
