@@ -7,13 +7,12 @@ point drifts (7 goals in 7 seconds is 3599.99 per 60, not 3600), so every
 step here is exact integer arithmetic on 64-bit longs (SQL ``div``), which
 Spark evaluates inside generated code without allocating decimals.
 
-Longs bound the inputs: a rate's numerator (count times 60 for per-60
-rates) must stay below :data:`MAX_NUMERATOR` and seconds below
-:data:`MAX_SECONDS`. A value beyond either raises an error instead of
-returning a wrong number.
+A quotient is worked out like a long division, three digits at a time, so that
+its parts stay small: counts up to 10^11 and 10^12 seconds in one group are
+exact. Anything larger raises Spark's overflow error, never a wrong number.
 
-:func:`with_rates` adds many rates to a DataFrame in three projections
-(minutes, quotients, rounding). Each step then refers to plain columns, so
+:func:`with_rates` adds many rates to a DataFrame in a few projections
+(minutes, digits of the quotients, rounding). Each step then refers to plain columns, so
 the generated code stays small however many rates a table carries.
 """
 
@@ -26,9 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MICRO = 10**6
-# Largest numerator and seconds for which every intermediate fits in a long.
-MAX_NUMERATOR = 4_000_000
-MAX_SECONDS = 4_000_000_000_000
 
 
 def _long(c: Column | int) -> Column:
@@ -51,15 +47,9 @@ def div_half_up(num: Column | int, den: Column | int) -> Column:
     return F.when(negative & (q != 0), -q).otherwise(q)
 
 
-def _bounded(value: Column, limit: int, what: str) -> Column:
-    return F.when(F.abs(value) < F.lit(limit), value).otherwise(
-        F.when(value.isNotNull(), F.raise_error(F.lit(f"{what} out of the exact range of rates")))
-    )
-
-
 def micro_minutes(seconds: Column) -> Column:
     """Minutes in millionths: ``seconds / 60`` rounded half-up to 6 places, times 10^6."""
-    return div_half_up(_bounded(_long(seconds), MAX_SECONDS, "seconds") * _MICRO, 60)
+    return div_half_up(_long(seconds) * _MICRO, 60)
 
 
 def whole_minutes(seconds: Column) -> Column:
@@ -108,17 +98,34 @@ def with_rates(df: DataFrame, rates: Sequence[Rate]) -> DataFrame:
         *base,
         *[guarded_minutes(s, z).alias(m) for (s, z), m in minutes.items()],
         *[
-            _bounded(_long(r.numerator) * (60 if r.per60 else 1), MAX_NUMERATOR, "numerator").alias(f"_n{i}")
+            (_long(r.numerator) * (60 if r.per60 else 1)).alias(f"_n{i}")
             for i, r in enumerate(rates)
         ],
     )
+    of = [minutes[(r.seconds, r.zero_as)] for r in rates]
+    kept = [*base, *minutes.values(), *[f"_n{i}" for i in range(len(rates))]]
+    # Whole part and rest of numerator * 10^6 / minutes, then six more digits.
+    above = [F.abs(F.col(f"_n{i}")) * _MICRO for i in range(len(rates))]
     staged = staged.select(
-        *base,
-        *[
-            div_half_up(F.col(f"_n{i}") * (_MICRO * _MICRO), F.col(minutes[(r.seconds, r.zero_as)])).alias(f"_q{i}")
-            for i, r in enumerate(rates)
-        ],
+        *kept,
+        *[F.call_function("div", a, F.abs(F.col(m))).alias(f"_q{i}") for i, (a, m) in enumerate(zip(above, of))],
+        *[(a % F.abs(F.col(m))).alias(f"_r{i}") for i, (a, m) in enumerate(zip(above, of))],
     )
+    for _ in range(2):
+        rest = [F.col(f"_r{i}") * 1000 for i in range(len(rates))]
+        staged = staged.select(
+            *kept,
+            *[
+                (F.col(f"_q{i}") * 1000 + F.call_function("div", x, F.abs(F.col(m)))).alias(f"_q{i}")
+                for i, (x, m) in enumerate(zip(rest, of))
+            ],
+            *[(x % F.abs(F.col(m))).alias(f"_r{i}") for i, (x, m) in enumerate(zip(rest, of))],
+        )
+    rounded = []
+    for i, m in enumerate(of):
+        size = F.col(f"_q{i}") + (F.col(f"_r{i}") * 2 >= F.abs(F.col(m))).cast("bigint")
+        rounded.append(F.when((F.col(f"_n{i}") < 0) != (F.col(m) < 0), -size).otherwise(size).alias(f"_q{i}"))
+    staged = staged.select(*base, *rounded)
     out = []
     for i, r in enumerate(rates):
         value = div_half_up(F.col(f"_q{i}"), 10 ** (6 - r.scale)).cast("double") / F.lit(float(10**r.scale))
@@ -127,13 +134,3 @@ def with_rates(df: DataFrame, rates: Sequence[Rate]) -> DataFrame:
         out.append(value.alias(r.name))
     return staged.select(*base, *out)
 
-
-def per_minute_rate(count: Column, seconds: Column, scale: int) -> Column:
-    """Single-expression form of a per-minute rate; zero seconds counts as one second.
-
-    Prefer :func:`with_rates` when a table carries several rates.
-    """
-    guarded = F.when(seconds == 0, F.lit(1)).otherwise(seconds)
-    numerator = _bounded(_long(count), MAX_NUMERATOR, "numerator")
-    q = div_half_up(numerator * (_MICRO * _MICRO), micro_minutes(guarded))
-    return div_half_up(q, 10 ** (6 - scale)).cast("double") / F.lit(float(10**scale))

@@ -74,20 +74,22 @@ def kernel_density(df: DataFrame, group: str, value: str, points: int = 100) ->
     are combined per task before the shuffle.
     """
     counts = value_counts(df, group, value)
-    moments = counts.groupBy(group).agg(
+    quart = exact_quartiles(counts, group).select(group, "median", (F.col("q3") - F.col("q1")).alias("iqr"))
+    # Sums around the median keep their digits where the values lie close together.
+    away = F.col("v") - F.col("median")
+    moments = counts.join(quart.select(group, "median"), group).groupBy(group).agg(
         F.sum("cnt").alias("n"),
-        F.sum(F.col("cnt") * F.col("v")).alias("s1"),
-        F.sum(F.col("cnt") * F.col("v") * F.col("v")).alias("s2"),
+        F.sum(F.col("cnt") * away).alias("s1"),
+        F.sum(F.col("cnt") * away * away).alias("s2"),
         F.min("v").alias("vmin"),
         F.max("v").alias("vmax"),
     )
-    quart = exact_quartiles(counts, group).select(group, (F.col("q3") - F.col("q1")).alias("iqr"))
     n = F.col("n").cast("double")
     # Sample variance from the two moment sums; clipped at 0 against rounding.
     var = F.greatest((F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1), F.lit(0.0))
     stats = (
         moments.join(quart, group)
-        .where(F.col("n") >= 2)
+        .where((F.col("n") >= 2) & (F.col("vmax") > F.col("vmin")))
         .withColumn("sd", F.sqrt(var))
         .where(F.col("sd") > 0)
         .withColumn(
@@ -101,7 +103,7 @@ def kernel_density(df: DataFrame, group: str, value: str, points: int = 100) ->
     )
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
     contrib = (
-        counts.join(F.broadcast(stats), group)
+        counts.join(stats, group)
         .select(group, "v", "cnt", "n", "h", "lo", "step", grid)
         .withColumn("x", F.col("lo") + F.col("grid_index") * F.col("step"))
         .withColumn("z", (F.col("x") - F.col("v")) / F.col("h"))

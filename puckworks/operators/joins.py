@@ -1,11 +1,8 @@
 """Joins between facts, dimensions and lookup lists.
 
-Only sides whose size is checked are hinted for broadcast: hand-made lookup
-lists and the team list are counted first and broadcast when within
-``max_rows``; above that bound the join is left to the planner, where
-adaptive execution still converts it to a broadcast if the measured side is
-small, or splits skewed partitions if not. Game and player dimensions grow
-with the data and are never hinted.
+No side is hinted for broadcast. Spark broadcasts a side that its statistics or
+the finished shuffle show to be below ``spark.sql.autoBroadcastJoinThreshold``,
+and splits skewed partitions otherwise, so building a plan runs no job.
 """
 
 from __future__ import annotations
@@ -15,34 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count we broadcast on a hint: far above any lookup list, far
-# below executor memory even with wide rows.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows.
-
-    Counting stops early: only ``max_rows + 1`` rows are read to decide.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_join(
     df: DataFrame,
     lookup: DataFrame,
     on: Column | Sequence[str] | str,
     how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join to a small lookup; an unknown code gives NULL lookup columns."""
-    return df.join(bounded_broadcast(lookup, max_rows), on, how)
+    return df.join(lookup, on, how)
 
 
-def keep_known(df: DataFrame, parent: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def keep_known(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` exists in ``parent`` (a semi-join; NULL keys drop)."""
-    return df.join(bounded_broadcast(parent.select(key), max_rows), key, "left_semi")
+    return df.join(parent.select(key), key, "left_semi")
 
 
 def missing_in(df: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puckworks.functions.labels import season_label
-from puckworks.operators import dedup, distributions, joins, ranking, scoring
+from puckworks.operators import dedup, distributions, ranking, scoring
 from puckworks.operators.filters import ALL, CohortFilter
 from puckworks.plans.warehouse import Warehouse
 from puckworks.sources.pictures import one_picture_per_player
@@ -41,7 +41,7 @@ def attach_player_and_team(rows: DataFrame, wh: Warehouse) -> DataFrame:
     """Left joins adding full name and position label (players) and team name (teams)."""
     players = wh.dim_player.select("player_id", "full_name", "primary_position")
     teams = wh.dim_team.select("team_id", "team_name")
-    return rows.join(players, "player_id", "left").join(joins.bounded_broadcast(teams), "team_id", "left")
+    return rows.join(players, "player_id", "left").join(teams, "team_id", "left")
 
 
 def with_pictures(rows: DataFrame, wh: Warehouse) -> DataFrame:
@@ -53,7 +53,7 @@ def with_pictures(rows: DataFrame, wh: Warehouse) -> DataFrame:
 
 def with_team_logo(rows: DataFrame, wh: Warehouse) -> DataFrame:
     logos = wh.dim_team.select(c("team_id").alias("_logo_team_id"), "team_pic_url")
-    joined = rows.join(joins.bounded_broadcast(logos), c("team_id") == c("_logo_team_id"), "left")
+    joined = rows.join(logos, c("team_id") == c("_logo_team_id"), "left")
     return joined.drop("_logo_team_id")
 
 
@@ -264,7 +264,7 @@ def career_team_names(wh: Warehouse, players: DataFrame) -> DataFrame:
     """
     ids = players.select("player_id").distinct()
     pairs = wh.fct_player_game_stats.select("player_id", "team_id").join(ids, "player_id", "left_semi").distinct()
-    named = pairs.join(joins.bounded_broadcast(wh.dim_team.select("team_id", "team_name")), "team_id", "left")
+    named = pairs.join(wh.dim_team.select("team_id", "team_name"), "team_id", "left")
     return named.groupBy("player_id").agg(F.sort_array(F.collect_set("team_name")).alias("team_names"))
 
 
@@ -459,7 +459,7 @@ def career_teams(wh: Warehouse, player_id: int | DataFrame) -> DataFrame:
     """Distinct (team name, logo) pairs over all of a player's facts, ignoring any filter."""
     facts = _ids(wh.fct_player_game_stats.select("player_id", "team_id"), "player_id", player_id)
     teams = wh.dim_team.select("team_id", "team_name", "team_pic_url")
-    return facts.join(joins.bounded_broadcast(teams), "team_id", "left").select("team_name", "team_pic_url").distinct()
+    return facts.join(teams, "team_id", "left").select("team_name", "team_pic_url").distinct()
 
 
 def most_active_player(wh: Warehouse) -> DataFrame:
@@ -478,7 +478,7 @@ def smallest_id(df: DataFrame, column: str, as_number: bool = False) -> DataFram
 
 VIEW_COLUMNS = (
     "section", "rank", "player_id", "team_id", "season_start", "label",
-    "full_name", "primary_position", "team_name", "metric", "value",
+    "full_name", "primary_position", "team_name", "headshot", "heroimage", "metric", "value",
 )
 
 
@@ -502,14 +502,17 @@ def _section(df: DataFrame, section: str, metrics: dict[str, str], label: Column
         col_or_null("full_name", "string").alias("full_name"),
         col_or_null("primary_position", "string").alias("primary_position"),
         col_or_null("team_name", "string").alias("team_name"),
+        col_or_null("headshot", "string").alias("headshot"),
+        col_or_null("heroimage", "string").alias("heroimage"),
         pairs.alias("_m"),
     ).select(*VIEW_COLUMNS[:-2], "_m.metric", "_m.value")
 
 
-def _box_section(wh: Warehouse, f: CohortFilter) -> DataFrame:
+def _distribution_sections(wh: Warehouse, f: CohortFilter) -> DataFrame:
     box = position_box_stats(wh, f)
-    return _section(box, "position_box", {k: k for k in
-                    ("n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")})
+    density = _section(position_density(wh, f), "position_density", {"x": "x", "density": "density"}, rank="grid_index")
+    return density.unionByName(_section(box, "position_box", {k: k for k in
+                    ("n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")}))
 
 
 def _special_sections(wh: Warehouse, f: CohortFilter) -> DataFrame:
@@ -524,7 +527,7 @@ def season_view(wh: Warehouse, f: CohortFilter = ALL) -> DataFrame:
     """Everything the season view shows for one filter, as one long table.
 
     Sections: the leaderboard cohort, the best offensive and defensive
-    seasons, box-plot numbers by position, and the special-teams top tens.
+    seasons, box-plot numbers and densities by position, and the special-teams top tens.
     """
     cohort = leaderboard_cohort(wh, f)
     label = season_label(c("season_start"))
@@ -535,7 +538,7 @@ def season_view(wh: Warehouse, f: CohortFilter = ALL) -> DataFrame:
                               {"total_points_per_60minute": "total_points_per_60minute"}, c("season_label")))
         .unionByName(_section(best_defensive_season(wh, f), "best_defensive_season",
                               {"defensive_score": "defensive_score"}, c("season_label")))
-        .unionByName(_box_section(wh, f))
+        .unionByName(_distribution_sections(wh, f))
         .unionByName(_special_sections(wh, f))
     )
 
@@ -544,8 +547,8 @@ def career_view(wh: Warehouse, f: CohortFilter = ALL) -> DataFrame:
     """Everything the career view shows for one filter, as one long table.
 
     Sections: the career rollup, the best offensive and defensive careers
-    (with every team played for in ``team_name``, comma-separated), box-plot
-    numbers by position, and the special-teams top tens.
+    (with every team played for in ``team_name``, comma-separated, and their pictures),
+    box-plot numbers and densities by position, and the special-teams top tens.
     """
     careers = career_rollup(wh, f).join(wh.dim_player.select("player_id", "primary_position"), "player_id", "left")
     span = season_label(c("season_from"), c("season_to"))
@@ -558,6 +561,6 @@ def career_view(wh: Warehouse, f: CohortFilter = ALL) -> DataFrame:
                               {"avg_points_per_60min": "avg_points_per_60min"}, c("career_label")))
         .unionByName(_section(best_def, "best_defensive_career",
                               {"defensive_score": "defensive_score"}, c("career_label")))
-        .unionByName(_box_section(wh, f))
+        .unionByName(_distribution_sections(wh, f))
         .unionByName(_special_sections(wh, f))
     )

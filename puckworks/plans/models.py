@@ -319,7 +319,7 @@ def fct_player_game_stats(cleaned_stats: DataFrame, teams: DataFrame) -> DataFra
 def season_facts(facts: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
     """Facts with their season; facts of unknown games or teams drop (inner joins)."""
     with_season = facts.join(games.select("game_id", "season_start"), "game_id", "inner")
-    return with_season.join(joins.bounded_broadcast(teams.select("team_id")), "team_id", "inner")
+    return with_season.join(teams.select("team_id"), "team_id", "inner")
 
 
 def agg_player_season_stats(facts: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:

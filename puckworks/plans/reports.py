@@ -63,7 +63,7 @@ def lookup_misses(wh: Warehouse) -> DataFrame:
     logos = wh.team_logos.select(c("id").cast("string").alias("code"))
 
     def misses(kind: str, values: DataFrame, lookup: DataFrame) -> DataFrame:
-        orphan = values.where(c("code").isNotNull()).join(joins.bounded_broadcast(lookup), "code", "left_anti")
+        orphan = values.where(c("code").isNotNull()).join(lookup, "code", "left_anti")
         return orphan.groupBy("code").agg(F.count(F.lit(1)).alias("occurrences")).select(
             F.lit(kind).alias("kind"), "code", "occurrences"
         )

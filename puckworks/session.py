@@ -9,6 +9,7 @@ local run or a test) does :func:`shared_dir` create a private one.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import threading
 
@@ -67,9 +68,10 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared working folder of this session (``spark.checkpoint.dir``).
 
-    When the session names none, a private folder is created once per
+    When a local session names none, a private folder is created once per
     application and registered as its checkpoint folder, so ``checkpoint()``
-    and the table store agree on one place.
+    and the table store agree on one place. On a cluster, executors could not
+    see such a folder, so a missing setting raises ValueError there.
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
@@ -84,6 +86,8 @@ def shared_dir(spark: SparkSession) -> str:
                 local = current.rstrip("/").rsplit("/", 1)[0]
                 _local_dirs[app_id] = local
                 return local
+            if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             local = tempfile.mkdtemp(prefix="puckworks-")
             spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
             _local_dirs[app_id] = local

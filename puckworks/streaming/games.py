@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from puckworks import schemas
 from puckworks.operators import dedup
 from puckworks.plans import models
+from puckworks.plans.incremental import matching
 from puckworks.sources.raw import missing_to_null
 from puckworks.streaming.ledger import BatchLedger, run_available
 
@@ -46,8 +47,8 @@ def upsert_game_stream(spark: SparkSession, records: DataFrame, root: str, order
         incoming = models.convert_game(models.src_game(arrived), keep=[order])
         stored = ledger.read_latest("games", table_schema)
         ids = incoming.select("game_id").distinct()
-        untouched = stored.join(ids, "game_id", "left_anti").select(*table_schema.fieldNames())
-        contenders = stored.join(ids, "game_id", "left_semi").select(*table_schema.fieldNames())
+        untouched = matching(stored, ids, "game_id", "left_anti").select(*table_schema.fieldNames())
+        contenders = matching(stored, ids, "game_id", "left_semi").select(*table_schema.fieldNames())
         contenders = contenders.unionByName(incoming.select(*table_schema.fieldNames()))
         decided = dedup.keep_one_per_key(contenders, ["game_id"], _winner_order(order), largest=True)
         current = untouched.unionByName(decided.select(*table_schema.fieldNames()))

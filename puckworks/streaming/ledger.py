@@ -11,7 +11,7 @@ counted twice however often the job stops and restarts.
 Layout under the ledger root::
 
     <root>/<output>/batch-<id>-<attempt>/   parquet data of one batch attempt
-    <root>/commits/<id>/                    JSON line: output name -> attempt folder
+    <root>/commits/<id>-<attempt>/          JSON line: output name -> attempt folder
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ class BatchLedger:
     def commit(self, batch_id: int, outputs: dict[str, dict]) -> None:
         record = json.dumps({"batch_id": batch_id, "outputs": outputs})
         marker = self.spark.createDataFrame([(record,)], "value string").coalesce(1)
-        marker.write.mode("errorifexists").text(f"{self.root}/commits/{batch_id:012d}")
+        # A stop while this is written leaves a folder without data, which a rerun must not run into.
+        marker.write.mode("errorifexists").text(f"{self.root}/commits/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
         self.commits()[batch_id] = outputs
 
     def read_all(self, name: str, schema: T.StructType) -> DataFrame:

@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from puckworks import schemas
-from puckworks.operators import joins
 from puckworks.operators.filters import first_failed_rule, passes_all, stat_line_rules
 from puckworks.plans import models
+from puckworks.plans.incremental import matching, with_season
 from puckworks.sources.raw import missing_to_null
 from puckworks.streaming.ledger import BatchLedger, run_available
 
@@ -99,7 +99,6 @@ def ingest_stat_lines(
     season_schema = None
     if games is not None and teams is not None:
         season_schema = _season_rows(spark.createDataFrame([], probe.schema), games, teams).schema
-        teams = joins.bounded_broadcast(teams)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
@@ -107,40 +106,40 @@ def ingest_stat_lines(
         arrived = missing_to_null(batch.select(*raw_cols, c(order).cast("long").alias(order)))
         # The batch is read by several outputs; keep it in executor memory for this batch only.
         arrived.persist()
-        firsts = arrived.groupBy(*KEYS).agg(F.min(order).alias(order))
-        taken_before = ledger.read_all("taken_keys", key_schema)
-        new_firsts = firsts.join(taken_before, _null_safe_keys(firsts, taken_before, KEYS), "left_anti")
-        taken = arrived.join(new_firsts.select(order, F.lit(True).alias("_taken")), order, "left")
-        carried = taken.select(*raw_cols, order, "_taken", *[c(x).alias(f"_raw_{x}") for x in raw_cols])
-        converted = models.convert_stat_line(
-            models.src_game_skater_stats(carried), keep=[order, "_taken", *[f"_raw_{x}" for x in raw_cols]]
-        )
-        rules = stat_line_rules()
-        kept = converted.where(c("_taken").isNotNull() & passes_all(rules))
-        reason = F.when(c("_taken").isNull(), F.lit("duplicate")).otherwise(first_failed_rule(rules))
-        rejected = converted.select(*[c(f"_raw_{x}").alias(x) for x in raw_cols], reason.alias("reason")).where(
-            c("reason").isNotNull()
-        )
-        outputs = {
-            "kept": ledger.write(batch_id, "kept", kept.select(*cleaned_schema.fieldNames())),
-            "quarantine": ledger.write(batch_id, "quarantine", rejected),
-            "taken_keys": ledger.write(batch_id, "taken_keys", new_firsts.select(*KEYS)),
-        }
-        if season_schema is not None:
-            outputs["season"] = _refresh_seasons(batch_id, outputs["kept"]["path"])
-        ledger.commit(batch_id, outputs)
-        arrived.unpersist()
+        try:
+            firsts = arrived.groupBy(*KEYS).agg(F.min(order).alias(order))
+            taken_before = ledger.read_all("taken_keys", key_schema)
+            new_firsts = firsts.join(taken_before, _null_safe_keys(firsts, taken_before, KEYS), "left_anti")
+            taken = arrived.join(new_firsts.select(order, F.lit(True).alias("_taken")), order, "left")
+            carried = taken.select(*raw_cols, order, "_taken", *[c(x).alias(f"_raw_{x}") for x in raw_cols])
+            converted = models.convert_stat_line(
+                models.src_game_skater_stats(carried), keep=[order, "_taken", *[f"_raw_{x}" for x in raw_cols]]
+            )
+            rules = stat_line_rules()
+            kept = converted.where(c("_taken").isNotNull() & passes_all(rules))
+            reason = F.when(c("_taken").isNull(), F.lit("duplicate")).otherwise(first_failed_rule(rules))
+            rejected = converted.select(*[c(f"_raw_{x}").alias(x) for x in raw_cols], reason.alias("reason")).where(
+                c("reason").isNotNull()
+            )
+            outputs = {
+                "kept": ledger.write(batch_id, "kept", kept.select(*cleaned_schema.fieldNames())),
+                "quarantine": ledger.write(batch_id, "quarantine", rejected),
+                "taken_keys": ledger.write(batch_id, "taken_keys", new_firsts.select(*KEYS)),
+            }
+            if season_schema is not None:
+                outputs["season"] = _refresh_seasons(batch_id, outputs["kept"]["path"])
+            ledger.commit(batch_id, outputs)
+        finally:
+            arrived.unpersist()
 
     def _refresh_seasons(batch_id: int, batch_kept_path: str) -> dict:
         batch_kept = spark.read.schema(cleaned_schema).parquet(batch_kept_path)
-        touched = games.join(batch_kept.select("game_id").distinct(), "game_id", "left_semi")
-        seasons = joins.bounded_broadcast(touched.select("season_start").distinct())
-        season_games = games.join(seasons, "season_start", "left_semi")
+        touched = with_season(batch_kept, games)
         all_kept = ledger.read_all("kept", cleaned_schema).unionByName(batch_kept).drop(order)
-        lines_of_seasons = all_kept.join(season_games.select("game_id"), "game_id", "left_semi")
-        recomputed = _season_rows(lines_of_seasons, season_games, teams)
+        lines_of_seasons = matching(with_season(all_kept, games), touched, "season_start", "left_semi").drop("season_start")
+        recomputed = _season_rows(lines_of_seasons, games, teams)
         stored = ledger.read_latest("season", season_schema)
-        kept = stored.join(seasons, "season_start", "left_anti").select(*season_schema.fieldNames())
+        kept = matching(stored, touched, "season_start", "left_anti").select(*season_schema.fieldNames())
         current = kept.unionByName(recomputed.select(*season_schema.fieldNames()))
         return ledger.write(batch_id, "season", current)
 

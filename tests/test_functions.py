@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from puckworks.functions import labels, parsing
 from puckworks.functions.keys import surrogate_key
-from puckworks.functions.rates import Rate, div_half_up, guarded_percentage, per_minute_rate, with_rates
+from puckworks.functions.rates import Rate, div_half_up, guarded_percentage, with_rates
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -82,10 +82,7 @@ def test_div_half_up_signs(spark):
 
 def test_game_zero_guards(spark):
     df = spark.createDataFrame([(1, 0, 0)], "g long, s long, t long")
-    row = df.select(
-        guarded_percentage(F.col("g"), F.col("s")).alias("eff"),
-        per_minute_rate(F.col("g"), F.col("t"), 2).alias("gpm"),
-    ).first()
+    row = with_rates(df.withColumn("eff", guarded_percentage(F.col("g"), F.col("s"))), [Rate("gpm", F.col("g"), "t", 2)]).first()
     assert row["eff"] == 100.0
     assert row["gpm"] == 60.0
 
@@ -97,6 +94,13 @@ def test_season_rate_decimal_steps(spark):
     assert [r["r"] for r in out.collect()] == [3599.99, 60.0, None]
 
 
+def test_rates_of_very_large_groups_are_exact(spark):
+    # Ten million hits, as a group without a player id may gather.
+    df = spark.createDataFrame([(10_000_000, 3_000_000_000), (-7, 7)], "n long, s long")
+    out = with_rates(df, [Rate("r", F.col("n"), "s", 2, per60=True, zero_as="minute")])
+    assert [r["r"] for r in out.collect()] == [12.0, -3599.99]
+
+
 def test_rates_match_brute_force(spark):
     # Every (count, seconds) pair in a grid against exact Python rationals.
     from fractions import Fraction
