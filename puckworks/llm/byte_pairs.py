@@ -24,11 +24,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puckworks.llm.words import slices
+
 #: How text is cut into pre-tokens before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens in each of the two halves of a task's memory (see Memory).
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 _LEAF_BITS = 8
 _LEAF_MASK = (1 << _LEAF_BITS) - 1
@@ -182,7 +184,7 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "input_ids", rank_fil
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             column = pa.array(map(bpe.encode, batch.column(text).to_pylist()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), column], [*kept, ids])
 
@@ -200,7 +202,7 @@ def decode(docs: DataFrame, ids: str = "input_ids", text: str = "text", rank_fil
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             column = pa.array([bpe.decode(x or []) for x in batch.column(ids).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), column], [*kept, text])
 

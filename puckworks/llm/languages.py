@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from puckworks.llm.words import joined_bytes, lowered
+from puckworks.llm.words import joined_bytes, lowered, slices
 
 #: Columns of the n-gram sets by n; longer n-grams share columns by hash.
 COLUMNS = {1: 1 << 8, 2: 1 << 14, 3: 1 << 15}
@@ -112,7 +112,7 @@ def _predict(docs: DataFrame, kept: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             readable = batch.column("_readable").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             names, scores = np.full(len(readable), UNKNOWN, object), np.zeros(len(readable))
             outputs = model.outputs(batch.column("_text").filter(pa.array(readable)))

@@ -130,6 +130,6 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
 
 def arrange(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """All documents, written out in the mixed order: partitions and rows follow it."""
-    order = schedule(docs, weights).select("slot", F.col("order_key").alias("_key")).dropDuplicates(["_key"])
+    order = schedule(docs, weights).select(F.col("slot").alias("_slot"), F.col("order_key").alias("_key")).dropDuplicates(["_key"])
     placed = docs.withColumn("_own", _order_key()).join(order, F.col("_own") == F.col("_key"))
-    return placed.repartitionByRange("slot", "_key").sortWithinPartitions("slot", "_key").select(*docs.columns)
+    return placed.repartitionByRange("_slot", "_key").sortWithinPartitions("_slot", "_key").select(*docs.columns)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from puckworks.llm.components import connected
 from puckworks.llm.intermediate import stored
 from puckworks.llm.shingles import shingle_sets
+from puckworks.llm.words import slices
 
 #: Hashes of a sketch, and how many of the most common ones it leaves out. Each
 #: of the 32 smallest hashes of two similar sets is in both with probability
@@ -58,7 +59,7 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, id, sketch and count vector of each document's shingle set."""
-    for batch in batches:
+    for batch in slices(batches):
         sizes, ids, sketches, counts = [], [], [], []
         for found in shingle_sets(batch.column("text")):
             sizes.append(len(found))
@@ -217,7 +218,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         found = [x for x in shingle_sets(batch.column("text")) if len(x)]
         ids = [int(_signed(x.sum(keepdims=True) ^ (np.uint64(len(x)) << np.uint64(40)))[0]) for x in found]
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["set_id", "hashes"])

@@ -90,7 +90,7 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     fewest occurrences of any of its chunks), first_doc_id (the smallest id
     that holds any of them) and kept (whether this document is that one, so
     that the passage may stay here and go elsewhere). Passages of at least
-    ``shortest`` characters are found up to the chunk borders, within some 50
+    ``shortest`` characters are found up to the chunk borders, within some 80
     characters of their true ends. What recurs only within one document is
     left alone. Missing and empty texts have no passages; repeated rows are
     copies of each other.

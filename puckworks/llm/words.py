@@ -52,6 +52,13 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what is made from a batch at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of texts of at most CHUNK_BYTES together, or of one text."""
     first, count = 0, len(offsets) - 1
