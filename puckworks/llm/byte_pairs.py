@@ -80,16 +80,16 @@ class Memory(dict):
     asked for again moves on to the new half, so common pre-tokens stay.
     """
 
-    def __init__(self, compute: Callable[[bytes], Any]) -> None:
+    def __init__(self, compute: Callable[[bytes], Any], half: int = REMEMBERED) -> None:
         super().__init__()
-        self.compute = compute
+        self.compute, self.half = compute, half
         self.older: dict[str, Any] = {}
 
     def __missing__(self, piece: str) -> Any:
         found = self.older.get(piece)
         if found is None:
             found = self.compute(piece.encode())
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.half:
             self.older = dict(self)
             self.clear()
         self[piece] = found
@@ -99,8 +99,8 @@ class Memory(dict):
 class ByteBpe:
     """Encoder and decoder over a table of token bytes and ranks."""
 
-    def __init__(self, rank_file: bytes) -> None:
-        self.memory = Memory(self.merge)
+    def __init__(self, rank_file: bytes, remembered: int = REMEMBERED) -> None:
+        self.memory = Memory(self.merge, remembered)
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
@@ -156,14 +156,14 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-_coders: dict[bytes, ByteBpe] = {}
+_coders: dict[tuple[bytes, int], ByteBpe] = {}
 
 
-def coder(rank_file: bytes) -> ByteBpe:
+def coder(rank_file: bytes, remembered: int = REMEMBERED) -> ByteBpe:
     """The coder of a rank file, kept by the Python worker from task to task."""
-    key = hashlib.sha256(rank_file).digest()
+    key = hashlib.sha256(rank_file).digest(), remembered
     if key not in _coders:
-        _coders[key] = ByteBpe(rank_file)
+        _coders[key] = ByteBpe(rank_file, remembered)
     return _coders[key]
 
 
@@ -210,13 +210,14 @@ def decode(docs: DataFrame, ids: str = "input_ids", text: str = "text", rank_fil
     return docs.select(*(F.col(f"`{c}`") for c in [*kept, ids])).mapInArrow(run, schema)
 
 
-def round_trip_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+def round_trip_digests(docs: DataFrame, rank_file: str | None = None, remembered: int = 500_000) -> DataFrame:
     """Encode each text, decode the ids, and return digests of both.
 
     Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by one
     space) and decoded_sha256 (of the decoded bytes). Only the digests leave
     the task, so the ids of the corpus are never stored or shuffled. Repeated
-    rows give repeated results; a missing text counts as empty.
+    rows give repeated results; a missing text counts as empty. ``remembered``
+    trades memory (some 200 MB a task at the default) for fewer merges.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_rank_file(rank_file))
 
@@ -226,7 +227,7 @@ def round_trip_digests(docs: DataFrame, rank_file: str | None = None) -> DataFra
         return len(ids), written, hashlib.sha256(bpe.decode(ids)).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = coder(shared.value)
+        bpe = coder(shared.value, remembered)
         names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
         for batch in batches:
             rows = [digests(bpe, x.as_py()) for x in batch.column("text")]
