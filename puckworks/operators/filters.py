@@ -55,6 +55,7 @@ def first_failed_rule(rules: Sequence[tuple[str, Column]]) -> Column:
 
 
 def filter_valid_stat_lines(df: DataFrame) -> DataFrame:
+    """Stat lines that pass every validity rule."""
     return df.where(passes_all(stat_line_rules()))
 
 

@@ -256,15 +256,9 @@ def career_defensive_scores(wh: Warehouse, f: CohortFilter = ALL) -> DataFrame:
 
 
 def career_team_names(wh: Warehouse, players: DataFrame) -> DataFrame:
-    """Sorted distinct non-NULL team names over all fact rows of the given players.
-
-    Fact rows are reduced to distinct (player, team) pairs inside each task
-    before anything is grouped, so a player's list costs at most one entry
-    per team.
-    """
+    """Sorted distinct non-NULL names of all teams the given players have game facts for."""
     ids = players.select("player_id").distinct()
-    pairs = wh.fct_player_game_stats.select("player_id", "team_id").join(ids, "player_id", "left_semi").distinct()
-    named = pairs.join(wh.dim_team.select("team_id", "team_name"), "team_id", "left")
+    named = wh.player_teams.join(ids, "player_id", "left_semi").join(wh.dim_team.select("team_id", "team_name"), "team_id", "left")
     return named.groupBy("player_id").agg(F.sort_array(F.collect_set("team_name")).alias("team_names"))
 
 
@@ -457,9 +451,9 @@ def player_position(wh: Warehouse, player_id: int | DataFrame) -> DataFrame:
 
 def career_teams(wh: Warehouse, player_id: int | DataFrame) -> DataFrame:
     """Distinct (team name, logo) pairs over all of a player's facts, ignoring any filter."""
-    facts = _ids(wh.fct_player_game_stats.select("player_id", "team_id"), "player_id", player_id)
+    played = _ids(wh.player_teams, "player_id", player_id)
     teams = wh.dim_team.select("team_id", "team_name", "team_pic_url")
-    return facts.join(teams, "team_id", "left").select("team_name", "team_pic_url").distinct()
+    return played.join(teams, "team_id", "left").select("team_name", "team_pic_url").distinct()
 
 
 def most_active_player(wh: Warehouse) -> DataFrame:

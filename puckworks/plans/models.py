@@ -22,7 +22,7 @@ from puckworks.functions import labels, parsing
 from puckworks.functions.keys import surrogate_key
 from puckworks.functions.rates import Rate, guarded_percentage, with_rates
 from puckworks.operators import aggregate, dedup, joins
-from puckworks.operators.filters import passes_all, stat_line_rules
+from puckworks.operators.filters import filter_valid_stat_lines
 
 c = F.col
 
@@ -158,7 +158,7 @@ def deduplicated_stat_lines(raw_stats: DataFrame) -> DataFrame:
 def cleaned_game_skater_stats(raw_stats: DataFrame) -> DataFrame:
     """Deduplicate on raw keys, parse ids and counts, keep lines passing all ten rules."""
     converted = convert_stat_line(src_game_skater_stats(deduplicated_stat_lines(raw_stats)))
-    return converted.where(passes_all(stat_line_rules()))
+    return filter_valid_stat_lines(converted)
 
 
 def convert_player(src: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ rows themselves, for inspecting a failure.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -210,131 +212,76 @@ def quality_report(wh: Warehouse, declared: tuple[Check, ...] = DECLARED_CHECKS)
 # ------------------------------------------------------------ offending rows per family
 
 
+def _for_declared(kind: str, failures: Callable[[Check], DataFrame]) -> DataFrame:
+    """The failures of every declared check of one kind, together."""
+    return reduce(DataFrame.unionByName, [failures(chk) for chk in DECLARED_CHECKS if chk.kind == kind])
+
+
+def _where(chk: Check) -> list[Column]:
+    return [F.lit(chk.table).alias("table_name"), F.lit(chk.columns[0]).alias("column_name")]
+
+
 def not_null_failures(wh: Warehouse) -> DataFrame:
     """Stat lines whose game, player or team id is NULL, one row per NULL id column."""
     stats = wh.cleaned_game_skater_stats.select("game_id", "player_id", "team_id")
-    parts = [
-        checks.check_not_null(stats, col).select(F.lit(col).alias("column_name"), "game_id", "player_id", "team_id")
-        for col in ("game_id", "player_id", "team_id")
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-_UNIQUE_COLUMNS = (
-    ("cleaned_game", "game_id"),
-    ("cleaned_player_info", "player_id"),
-    ("cleaned_team_info", "team_id"),
-    ("cleaned_team_info", "team_location"),
-    ("cleaned_team_info", "team_abbreviation"),
-    ("cleaned_team_info", "team_api_link"),
-    ("dim_game", "game_id"),
-    ("dim_player", "player_id"),
-    ("dim_team", "team_id"),
-    ("fct_player_game_stats", "skater_game_fact_id"),
-)
+    parts = [checks.check_not_null(stats, col).select(F.lit(col).alias("column_name"), *stats.columns) for col in stats.columns]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def unique_failures(wh: Warehouse) -> DataFrame:
     """Repeated non-NULL values of every column declared unique."""
-    parts = [
-        checks.check_unique(wh.model(t).select(col), col).select(
-            F.lit(t).alias("table_name"), F.lit(col).alias("column_name"),
-            c(col).cast("string").alias("value"), "occurrences",
-        )
-        for t, col in _UNIQUE_COLUMNS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+    def failures(chk: Check) -> DataFrame:
+        value = c(chk.columns[0]).cast("string").alias("value")
+        return checks.check_unique(wh.model(chk.table), chk.columns[0]).select(*_where(chk), value, "occurrences")
 
-_UNIQUE_COMBINATIONS = (
-    ("cleaned_game_skater_stats", ("game_id", "player_id", "team_id")),
-    ("fct_player_game_stats", ("player_id", "game_id", "team_id")),
-    ("cleaned_team_info", ("team_location", "team_nickname", "team_abbreviation")),
-)
+    return _for_declared("unique", failures)
 
 
 def unique_combination_failures(wh: Warehouse) -> DataFrame:
     """Repeated key tuples, written as text joined by ``|`` with NULL as ``NULL``."""
-    parts = []
-    for t, cols in _UNIQUE_COMBINATIONS:
-        dup = checks.check_unique_combination(wh.model(t).select(*cols), cols)
-        text = F.concat_ws("|", *[F.coalesce(c(x).cast("string"), F.lit("NULL")) for x in cols])
-        parts.append(dup.select(F.lit(t).alias("table_name"), text.alias("key_values"), "occurrences"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-_RELATIONS = (
-    ("fct_player_game_stats", "player_id", "dim_player", "player_id"),
-    ("fct_player_game_stats", "game_id", "dim_game", "game_id"),
-    ("fct_player_game_stats", "team_id", "dim_team", "team_id"),
-    ("cleaned_game", "game_id", "dim_game", "game_id"),
-    ("cleaned_player_info", "player_id", "dim_player", "player_id"),
-    ("cleaned_team_info", "team_id", "dim_team", "team_id"),
-)
+
+    def failures(chk: Check) -> DataFrame:
+        text = F.concat_ws("|", *[F.coalesce(c(x).cast("string"), F.lit("NULL")) for x in chk.columns])
+        repeated = checks.check_unique_combination(wh.model(chk.table), chk.columns)
+        return repeated.select(F.lit(chk.table).alias("table_name"), text.alias("key_values"), "occurrences")
+
+    return _for_declared("unique_combination", failures)
 
 
 def relationship_failures(wh: Warehouse) -> DataFrame:
     """Child ids with no parent row, per declared relation, with their row counts."""
-    parts = [
-        checks.check_relationship(wh.model(child), col, wh.model(parent), pcol).select(
-            F.lit(f"{child}.{col}").alias("relation"), c(col).cast("bigint").alias("value"), "occurrences"
-        )
-        for child, col, parent, pcol in _RELATIONS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+    def failures(chk: Check) -> DataFrame:
+        column, (parent, field) = chk.columns[0], chk.parent
+        orphans = checks.check_relationship(wh.model(chk.table), column, wh.model(parent), field)
+        relation = F.lit(f"{chk.table}.{column}").alias("relation")
+        return orphans.select(relation, c(column).cast("bigint").alias("value"), "occurrences")
 
-_ACCEPTED_VALUES = (
-    ("cleaned_game", "game_type", GAME_TYPES),
-    ("cleaned_game", "winning_team", WINNING_SIDES),
-    ("cleaned_game", "win_type", WIN_TYPES),
-    ("cleaned_game", "home_rink_side_start", RINK_SIDES),
-    ("cleaned_player_info", "primary_position", POSITION_CODES),
-    ("cleaned_player_info", "shoots_or_catches_side", HANDEDNESS),
-)
+    return _for_declared("relationship", failures)
 
 
 def accepted_values_failures(wh: Warehouse) -> DataFrame:
     """Values outside their accepted code list, with counts."""
-    parts = [
-        checks.check_accepted_values(wh.model(t).select(col), col, values).select(
-            F.lit(t).alias("table_name"), F.lit(col).alias("column_name"), c(col).alias("value"), "occurrences"
-        )
-        for t, col, values in _ACCEPTED_VALUES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+    def failures(chk: Check) -> DataFrame:
+        column = chk.columns[0]
+        outside = checks.check_accepted_values(wh.model(chk.table), column, chk.values)
+        return outside.select(*_where(chk), c(column).alias("value"), "occurrences")
 
-_ACCEPTED_RANGES = (
-    ("cleaned_game", "season_start", 2000, 2020, ERROR),
-    ("cleaned_player_info", "height_feet", 4, 8, WARN),
-    ("cleaned_player_info", "height_inches", 0, 11, WARN),
-    ("cleaned_player_info", "weight_pounds", 100, 400, WARN),
-)
+    return _for_declared("accepted_values", failures)
 
 
 def accepted_range_failures(wh: Warehouse) -> DataFrame:
     """Values outside their inclusive range, with counts and the check's severity."""
-    parts = [
-        checks.check_accepted_range(wh.model(t).select(col), col, lo, hi).select(
-            F.lit(t).alias("table_name"), F.lit(col).alias("column_name"),
-            c(col).cast("bigint").alias("value"), "occurrences", F.lit(sev).alias("severity"),
-        )
-        for t, col, lo, hi, sev in _ACCEPTED_RANGES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def failures(chk: Check) -> DataFrame:
+        column = chk.columns[0]
+        outside = checks.check_accepted_range(wh.model(chk.table), column, chk.low, chk.high)
+        severity = F.lit(chk.severity).alias("severity")
+        return outside.select(*_where(chk), c(column).cast("bigint").alias("value"), "occurrences", severity)
+
+    return _for_declared("accepted_range", failures)
 
 
 def distinct_opponents_failures(wh: Warehouse) -> DataFrame:

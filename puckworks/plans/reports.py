@@ -41,15 +41,16 @@ def traded_player_seasons(wh: Warehouse) -> DataFrame:
     )
 
 
-def approx_games_played(wh: Warehouse, relative_sd: float = 0.01) -> DataFrame:
+def approx_games_played(wh: Warehouse, lg_size: int = 12) -> DataFrame:
     """Estimated distinct games per (player, team, season) from mergeable sketches.
 
-    Each task keeps one small HyperLogLog++ sketch per group instead of the
-    set of game ids, so the estimate costs the same whatever the group size.
+    A sketch holds a group's few games as a short list and grows to at most
+    ``2 ** lg_size`` registers, so small groups stay cheap and a huge one
+    (rows without a player, say) stays bounded.
     """
     joined = models.season_facts(wh.fct_player_game_stats, wh.dim_game, wh.dim_team)
     return joined.groupBy("player_id", "team_id", "season_start").agg(
-        F.greatest(F.approx_count_distinct("game_id", relative_sd), F.lit(1)).cast("double").alias(
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("game_id", lg_size)), F.lit(1)).cast("double").alias(
             "approx_games_played"
         )
     )

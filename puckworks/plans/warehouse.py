@@ -40,6 +40,10 @@ STORED_MODELS = (
     "leaderboard_season_level_stats",
 )
 
+# Tables a build also stores to answer profile questions without parsing player
+# files or scanning all facts.
+PROFILE_TABLES = ("player_pics", "player_teams")
+
 # Raw inputs a build reads; their file listing identifies a source snapshot.
 BUILD_INPUTS = (
     "raw_game",
@@ -49,6 +53,7 @@ BUILD_INPUTS = (
     "country_mapping",
     "state_mapping",
     "team_logos",
+    "player_json",
 )
 
 # Season tables are partitioned by season so cohort filters prune files.
@@ -157,6 +162,11 @@ class Warehouse:
     def leaderboard_season_level_stats(self) -> DataFrame:
         return models.leaderboard_season_level_stats(self.agg_player_season_stats)
 
+    @cached_property
+    def player_teams(self) -> DataFrame:
+        """Every team each player has game facts for."""
+        return self.fct_player_game_stats.select("player_id", "team_id").distinct()
+
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -205,14 +215,14 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 class ReadWarehouse(Warehouse):
-    """A warehouse whose ten models are read from a completed build in a store."""
+    """A warehouse whose models and profile tables are read from a completed build in a store."""
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore, **kw):
         super().__init__(spark, source_dir, **kw)
         self.store = store
 
     def __getattribute__(self, name: str):
-        if name in STORED_MODELS:
+        if name in STORED_MODELS + PROFILE_TABLES:
             cache = self.__dict__.setdefault("_read_models", {})
             if name not in cache:
                 cache[name] = self.store.read(name)
@@ -256,7 +266,7 @@ def snapshot_store(spark: SparkSession, source_dir: str, root: str | None = None
 
 
 def build_into(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
-    """Store the lookups, the ten models in dependency order and the quality report.
+    """Store the lookups, the ten models in dependency order, the profile tables and the quality report.
 
     Each table is replaced all-or-nothing and the build counts as complete
     only when its marker is written last, so a build stopped midway and
@@ -270,6 +280,8 @@ def build_into(spark: SparkSession, source_dir: str, store: TableStore) -> DataF
         store.replace(raw.lookup(name), name)
     wh = StoredWarehouse(spark, source_dir, store=store, raw=_StoredLookups(spark, source_dir, store))
     counts = store_models(wh)
+    for name in PROFILE_TABLES:
+        store.replace(wh.model(name), name)
     store.replace(quality_report(wh), "quality_report")
     store.replace(spark.createDataFrame([(store.root,)], "build string"), BUILD_MARKER)
     return counts

@@ -97,8 +97,3 @@ def shared_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder holding the stored tables of the warehouse."""
     return f"{shared_dir(spark)}/puckworks/warehouse"
-
-
-def streams_dir(spark: SparkSession) -> str:
-    """Folder holding stream sinks and their checkpoints."""
-    return f"{shared_dir(spark)}/puckworks/streams"

@@ -41,9 +41,11 @@ RAW_GZIP_CSV = {
 }
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
-    """Typed CSV in the standard export format; ``NA`` and empty fields are NULL."""
-    return spark.read.schema(schema).options(**STANDARD_CSV).csv(paths)
+def scan_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, missing: str = STANDARD_CSV["nullValue"]
+) -> DataFrame:
+    """Typed CSV in the standard export format; ``missing`` and empty fields are NULL."""
+    return spark.read.schema(schema).options(**STANDARD_CSV | {"nullValue": missing}).csv(paths)
 
 
 def scan_csv_gzip(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
@@ -64,6 +66,8 @@ def write_csv_gzip(df: DataFrame, path: str) -> None:
         .option("escape", "")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("compression", "gzip")
         .csv(path)
     )

@@ -196,13 +196,6 @@ def test_special_teams_best_season_before_filter(spark, sf001):
     assert ranks == list(range(1, len(top) + 1))
 
 
-def test_career_means_are_unweighted(spark):
-    rows = spark.createDataFrame(
-        [(1, 1, 2001, 2.0, 1000), (1, 1, 2002, 4.0, 500)], "player_id long, team_id long, season_start long, r double, m long"
-    )
-    assert rows.groupBy("player_id").agg(F.avg("r").alias("a")).first()["a"] == 3.0
-
-
 def test_accepted_values_ignores_null(spark):
     df = spark.createDataFrame([("X",), (None,), ("L",)], "s string")
     bad = checks.check_accepted_values(df, "s", ["L", "R", None]).collect()
@@ -231,6 +224,7 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
 
 
 def test_distributions_skip_groups_without_spread(spark):
-    df = spark.createDataFrame([("A", 1.0), ("A", 1.0), ("B", 1.0), ("B", 2.0), ("C", 5.0)], "g string, v double")
+    # Rounding can give equal values like 0.17 a variance just above zero.
+    df = spark.createDataFrame([("A", 0.17)] * 3 + [("B", 1.0), ("B", 2.0), ("C", 5.0)], "g string, v double")
     dens = distributions.kernel_density(df, "g", "v", 10)
     assert sorted({r["g"] for r in dens.collect()}) == ["B"]

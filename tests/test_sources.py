@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 
 from puckworks import schemas
 from puckworks.sources import files
+from puckworks.plans.warehouse import Warehouse
+from puckworks.sources.exports import import_exports
 from puckworks.sources.pictures import player_pictures_from_json
-from puckworks.sources.raw import RawTables
+from puckworks.sources.raw import RawTables, missing_to_null
 from puckworks.sources.store import TableStore
 
 SMALL = T.StructType([
@@ -93,3 +95,40 @@ def test_raw_tables_turn_markers_into_null(spark, odd_dir):
     assert exported.count() == cleaned.count()
     for name in schemas.text_columns(schemas.RAW_PLAYER_INFO):
         assert cleaned.where(f"{name} = 'NA' OR {name} = ''").count() == 0
+
+
+def test_imported_exports_equal_the_parquet_tables(spark, odd_dir):
+    exports, imported = tempfile.mkdtemp(), os.path.join(tempfile.mkdtemp(), "tables")
+    given = RawTables(spark, odd_dir)
+    names = [n for n in schemas.RAW_SCHEMAS | schemas.LOOKUP_SCHEMAS if n != "player_json"]
+    plain = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    for name in names:
+        missing = "NA" if name in schemas.RAW_SCHEMAS else ""
+        given.exported(name).write.options(**files.STANDARD_CSV | plain | {"nullValue": missing}).csv(f"{exports}/{name}.csv")
+    os.mkdir(f"{exports}/player_json")
+    for i, r in enumerate(given.exported("player_json").where("payload IS NOT NULL").collect()):
+        with open(f"{exports}/player_json/{i}.json", "w") as fh:
+            fh.write(r["payload"])
+    import_exports(spark, exports, imported)
+
+    same = lambda a, b: a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+    read = RawTables(spark, imported)
+    assert [n for n in names if not same(missing_to_null(given.exported(n)), missing_to_null(read.exported(n)))] == []
+    before, after = Warehouse(spark, odd_dir), Warehouse(spark, imported)
+    assert same(before.player_pics.where("player_id IS NOT NULL"), after.player_pics.where("player_id IS NOT NULL"))
+    assert same(before.agg_player_season_stats, after.agg_player_season_stats)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        import_exports(spark, exports, imported)
+
+
+def test_lookup_codes_may_read_like_a_missing_value(spark):
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("code,country\nNA,Namibia\n")
+    assert tuple(files.scan_csv(spark, folder, schemas.COUNTRY_MAPPING, missing="").first()) == ("NA", "Namibia")
+
+
+def test_gzip_csv_keeps_surrounding_spaces(spark):
+    path = os.path.join(tempfile.mkdtemp(), "out")
+    files.write_csv_gzip(spark.createDataFrame([(" a ",)], "code string"), path)
+    assert files.scan_csv_gzip(spark, path, T.StructType([T.StructField("code", T.StringType())])).first()["code"] == " a "
