@@ -26,6 +26,8 @@ from puckworks.llm.words import joined_bytes, lowered, slices
 COLUMNS = {1: 1 << 8, 2: 1 << 14, 3: 1 << 15}
 #: Most texts that training reads, landmarks among them, and the ridge penalty.
 SAMPLE, LANDMARKS, PENALTY = 2_400, 300, 1e-2
+#: Parts in which a group is thinned out before a sample is drawn from it.
+PARTS = 64
 #: Texts scored in one product.
 BATCH = 128
 
@@ -89,12 +91,23 @@ class LanguageModel:
         return np.concatenate([x @ self.weights for x in _sets(texts)]) if len(texts) else np.zeros((0, len(self.languages)))
 
 
+def first_of_each(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """The ``most`` rows of each group with the smallest hashes in ``key``, numbered by ``turn``.
+
+    Each part of a group first keeps four times its expected share, so no task
+    sees a whole group, however common it is.
+    """
+    turn = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("key"))
+    parts = rows.withColumn("part", F.pmod("key", F.lit(PARTS)))
+    few = parts.withColumn("turn", turn(group, "part")).where(F.col("turn") <= 4 * -(-most // PARTS)).drop("part")
+    return few.withColumn("turn", turn(group)).where(F.col("turn") <= most)
+
+
 def training_sample(docs: DataFrame, usable: Column, most: int = SAMPLE) -> tuple[list[str], list[str]]:
     """At most ``most`` usable labelled texts, as evenly over the languages as they allow."""
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     key = F.xxhash64("doc_id").alias("key")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = labelled.select("lang", key).withColumn("turn", turn).where(F.col("turn") <= most).orderBy("turn", "key").limit(most)
+    chosen = first_of_each(labelled.select("lang", key), "lang", most).orderBy("turn", "key").limit(most)
     rows = labelled.select("lang", "text", key).join(F.broadcast(chosen.select("key").distinct()), "key", "left_semi")
     found = rows.orderBy("key").limit(most).collect()
     return [r["text"] for r in found], [r["lang"] for r in found]
