@@ -20,7 +20,7 @@ from puckworks.llm.words import chunks, joined_bytes, mixed, span_hashes
 
 #: Bytes the gear hash looks back on, and bytes on either side of a border with a smaller hash.
 REACH = 16
-#: Shortest passage that is reported. Fifty words have at least some 200 bytes
+#: Shortest shared stretch that is reported. Fifty words have at least some 200 bytes
 #: and lose up to two chunks where they join other text.
 SHORTEST = 100
 
@@ -88,10 +88,12 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
 
     Columns: doc_id, start and end (characters, end exclusive), copies (the
     fewest occurrences of any of its chunks), first_doc_id (the smallest id
-    that holds any of them) and kept (whether this document is that one, so
-    that the passage may stay here and go elsewhere). Passages of at least
-    ``shortest`` characters are found up to the chunk borders, within some 80
-    characters of their true ends. What recurs only within one document is
+    that holds its chunks) and kept (whether this document is that one, so
+    that the passage may stay here and go elsewhere). A shared stretch is cut
+    into several passages where the smallest id changes, so each part of it is
+    kept in some document. Stretches of at least ``shortest`` characters are
+    found up to the chunk borders, within some 80 characters of their true
+    ends. What recurs only within one document is
     left alone. Missing and empty texts have no passages; repeated rows are
     copies of each other.
     """
@@ -99,15 +101,18 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     seen = _chunked(docs).groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"), once.alias("across"))
     found = _chunked(docs).join(seen.where("across").drop("across"), "digest").drop("digest")
     in_text = Window.partitionBy("row").orderBy("start")
-    begins = (F.col("start") != F.lag("end", 1, -1).over(in_text)).cast("int")
-    runs = found.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_text))
-    passages = runs.groupBy("row", "run").agg(
+    apart = F.col("start") != F.lag("end", 1, -1).over(in_text)
+    other_holder = ~F.col("first").eqNullSafe(F.lag("first").over(in_text))
+    marked = found.withColumn("apart", apart.cast("int")).withColumn("begins", (apart | other_holder).cast("int"))
+    runs = marked.withColumn("stretch", F.sum("apart").over(in_text)).withColumn("run", F.sum("begins").over(in_text))
+    passages = runs.groupBy("row", "stretch", "run").agg(
         F.first("doc_id").alias("doc_id"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min("copies").alias("copies"),
-        F.min("first").alias("first_doc_id"),
+        F.first("first").alias("first_doc_id"),
     )
-    return passages.where(F.col("end") - F.col("start") >= shortest).select(
+    length = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("row", "stretch"))
+    return passages.withColumn("length", length).where(F.col("length") >= shortest).select(
         "doc_id", "start", "end", "copies", "first_doc_id", F.col("doc_id").eqNullSafe(F.col("first_doc_id")).alias("kept")
     )
