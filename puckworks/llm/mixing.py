@@ -2,130 +2,135 @@
 
 Each source is cut into blocks of equal size. With target weight w, block k of
 a source is released at slot floor((k - 1) / w) and due by slot ceil(k / w);
-in every slot the released block with the earliest deadline goes next. At any
-point of the resulting order a source is then less than one block away from
-its target share.
-
-Weights are fractions of a fixed cycle of slots. After a whole cycle every
-source stands exactly at its share, so the order of one cycle repeats. It is
-worked out once, and each document finds its slot from its block number alone:
-no task ever walks through the corpus.
+in every slot the released block with the earliest deadline goes next. As long
+as no source has run out, each is then less than one block away from its
+target share at any point of the order.
+
+Weights are taken exactly, as whole numbers of a common unit. One task walks
+through the blocks, never through documents, and remembers one block of each
+source; the documents then look up the slot of their block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from heapq import heappop, heappush
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from puckworks.llm.intermediate import stored
 
-#: Slots of a cycle; weights are rounded to multiples of one slot.
-CYCLE = 1_000
 #: Bytes of text in a block.
 BLOCK_BYTES = 64 * 1024
-#: Documents of a source that are numbered together, on average.
+#: Documents that are numbered together, on average.
 NUMBERED = 20_000
-
-
-def cycle_shares(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Slots of each source in a cycle: at least one, in proportion to its weight, ``cycle`` in all."""
-    if not weights or min(weights.values()) <= 0:
-        raise ValueError("every source needs a weight above zero")
-    if len(weights) > cycle:
-        raise ValueError(f"{len(weights)} sources do not fit a cycle of {cycle} slots")
-    total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_remainder[: cycle - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def cycle_order(shares: Mapping[str | None, int]) -> list[tuple[str | None, int]]:
-    """(source, its block number) for each slot of one cycle."""
-    cycle = sum(shares.values())
-    released: list[list[tuple[int, int, int]]] = [[] for _ in range(cycle)]
-    for number, share in enumerate(shares.values()):
-        for k in range(share):
-            deadline = -(-(k + 1) * cycle // share)
-            released[k * cycle // share].append((deadline, number, k))
-    sources, ready, order = list(shares), [], []
-    for blocks in released:
-        for block in blocks:
-            heappush(ready, block)
-        _, number, k = heappop(ready)
-        order.append((sources[number], k))
-    return order
-
-
-def tempered_weights(docs: DataFrame, exponent: float = 0.7, most: int = CYCLE) -> dict[str | None, float]:
-    """Weights that grow with a power of each source's size, which lifts small sources.
-
-    Sizes are bytes of text over all documents. More than ``most`` sources
-    raise ValueError, which bounds what comes to Spark's driver.
-    """
-    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
-    rows = docs.groupBy("source").agg(size.alias("size")).limit(most + 1).collect()
-    if len(rows) > most:
-        raise ValueError(f"there are more than {most} sources")
-    return {r["source"]: float(r["size"]) ** exponent for r in rows}
+#: Blocks that are handed on at once.
+BATCH = 50_000
+
+
+def whole_weights(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of ``weights``."""
+    ratios = [float(w).as_integer_ratio() for w in weights]
+    unit = max((d for _, d in ratios), default=1)  # all denominators are powers of two
+    return [n * (unit // d) for n, d in ratios]
+
+
+def block_order(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """(number of the source, number of its block) in the order of the slots, for sources of so many blocks."""
+    whole = whole_weights(weights)
+    total, done, slot = sum(whole), [0] * len(whole), 0
+    waiting = [(0, source) for source, n in enumerate(blocks) if n]  # a heap by release
+    ready: list[tuple[int, int]] = []  # a heap by deadline
+    while waiting or ready:
+        if not ready:  # the slots of sources that have run out are passed over
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, source = heappop(waiting)
+            heappush(ready, (-(-(done[source] + 1) * total // whole[source]), source))
+        _, source = heappop(ready)
+        yield source, done[source]
+        done[source] += 1
+        if done[source] < blocks[source]:
+            heappush(waiting, (done[source] * total // whole[source], source))
+        slot += 1
+
+
+def tempered_weight(size: Column, exponent: float = 0.7) -> Column:
+    """A weight that grows with a power of a source's size, which lifts small sources."""
+    return F.pow(size.cast("double"), F.lit(exponent))
 
 
 def _order_key() -> Column:
     return F.xxhash64("doc_id", "source", "text")
 
 
-def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_bytes: int = BLOCK_BYTES, cycle: int = CYCLE) -> DataFrame:
+def _slots(sources: DataFrame) -> DataFrame:
+    """The slot of every block, from the columns source, weight and blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.column("sources").to_pylist():
+                names = pa.array([s["source"] for s in row], pa.string())
+                weights = [s["weight"] for s in row]
+                total = sum(weights)
+                shares = pa.array([w / total for w in weights], pa.float64())
+                order, slot = block_order(weights, [s["blocks"] for s in row]), 0
+                while some := list(islice(order, BATCH)):
+                    source, block = (pa.array(x, pa.int64()) for x in zip(*some))
+                    slots = pa.array(range(slot, slot + len(some)), pa.int64())
+                    yield pa.RecordBatch.from_arrays([names.take(source), shares.take(source), block, slots], ["block_source", "share", "nth", "slot"])
+                    slot += len(some)
+
+    together = sources.agg(F.sort_array(F.collect_list(F.struct("source", "weight", "blocks"))).alias("sources"))
+    return together.mapInArrow(run, "block_source string, share double, nth long, slot long")
+
+
+def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The place of every document in the mixed order.
 
     ``weights`` maps each source to its target weight; by default
-    :func:`tempered_weights`. Columns: doc_id, source, share (slots of the
-    source in a cycle), block (number within the source), slot (place of the
-    block among all blocks) and order_key. Reading by (slot, order_key) gives
-    the mix. Within a source the order is pseudo-random but fixed; repeated
-    rows share one place. A document belongs to the block in which it ends.
-
-    Every document gets a slot. Once a source has run out, its slots stay
-    empty and the others go on at their relative weights. Documents without a
-    source are a source of their own (None). A source that ``weights`` lacks
-    raises an error when the result is computed; an empty table needs no
-    weights and gives no rows.
+    :func:`tempered_weight` of its bytes of text. Columns: doc_id, source,
+    share (the source's weight as a fraction of all), block (number within the
+    source), slot (place of the block among all blocks) and order_key. Reading
+    by (slot, order_key) gives the mix. Within a source the order is
+    pseudo-random but fixed; repeated rows share one place. A document belongs
+    to the block in which it ends.
+
+    Every document gets a slot. Once a source has run out, the others go on at
+    their relative weights. Documents without a source are a source of their
+    own (None). A source that ``weights`` lacks raises an error when the
+    result is computed; an empty table needs no weights and gives no rows.
     """
-    weights = tempered_weights(docs, most=cycle) if weights is None else weights
-    shares = cycle_shares(weights, cycle) if weights else {}
-    places = [(source, k, slot) for slot, (source, k) in enumerate(cycle_order(shares))]
-    spark = docs.sparkSession
-    # Both tables have at most one row per slot of the cycle.
-    places = F.broadcast(spark.createDataFrame(places, "place_source string, nth long, place long"))
-    known = F.broadcast(spark.createDataFrame(list(shares.items()), "known_source string, share long"))
-
+    if weights and not all(0 < w < float("inf") for w in weights.values()):
+        raise ValueError("every source needs a finite weight above zero")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
     rows = stored(docs.select("doc_id", "source", _order_key().alias("order_key"), size.alias("size")))
-    counts = rows.groupBy("source").agg(F.ceil(F.count("*") / NUMBERED).alias("ranges"))
-    sources = counts.join(known, F.col("source").eqNullSafe(F.col("known_source")), "left").select(
-        F.col("source").alias("known_source"),
-        "ranges",
-        F.when(F.col("share").isNull(), F.raise_error(F.concat(F.lit("no weight for source "), F.col("source")))).otherwise(F.col("share")).alias("share"),
-    )
-    rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("known_source"))).drop("known_source")
-    # Ranges of the key cut a source into parts that tasks number side by side.
-    rows = rows.withColumn("part", F.expr("shiftright((shiftright(order_key, 32) + 2147483648) * ranges, 32)"))
+    # Ranges of the key cut each source into parts that tasks number side by side.
+    ranges = -(-rows.count() // NUMBERED)
+    rows = rows.withColumn("part", F.expr(f"shiftright((shiftright(order_key, 32) + 2147483648) * {ranges}L, 32)"))
     sums = rows.groupBy("source", "part").agg(F.sum("size").alias("bytes"))
+
+    sources = sums.groupBy("source").agg(F.sum("bytes").alias("bytes"))
+    if weights is None:
+        sources = sources.withColumn("weight", tempered_weight(F.col("bytes")))
+    else:
+        given = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "given_source string, given double")
+        missing = F.raise_error(F.concat(F.lit("no weight for source "), F.coalesce("source", F.lit("NULL"))))
+        sources = sources.join(given, F.col("source").eqNullSafe(F.col("given_source")), "left").withColumn("weight", F.coalesce("given", missing.cast("double")))
+    slots = _slots(sources.withColumn("blocks", F.expr(f"(bytes - 1) div {block_bytes} + 1")))
+
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(F.col("source").alias("start_source"), F.col("part").alias("start_part"), F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("start"))
     within = Window.partitionBy("source", "part").orderBy("order_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ends = rows.withColumn("end", F.sum("size").over(within)).join(
         starts, F.col("source").eqNullSafe(F.col("start_source")) & (F.col("part") == F.col("start_part"))
     )
-    blocks = ends.withColumn("block", F.expr(f"(start + end - 1) div {block_bytes}")).withColumn("nth", F.col("block") % F.col("share"))
-    placed = blocks.join(places, F.col("source").eqNullSafe(F.col("place_source")) & (blocks["nth"] == places["nth"]))
-    slot = F.expr(f"block div share * {cycle} + place")
-    return placed.select("doc_id", "source", "share", "block", slot.alias("slot"), "order_key")
+    blocks = ends.withColumn("block", F.expr(f"(start + end - 1) div {block_bytes}"))
+    placed = blocks.join(slots, F.col("source").eqNullSafe(F.col("block_source")) & (F.col("block") == F.col("nth")))
+    return placed.select("doc_id", "source", "share", "block", "slot", "order_key")
 
 
 def arrange(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
