@@ -39,8 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace each text by its token ids; the order stays."""
-    return byte_pairs.encode(docs)
+    """Replace each text by its token ids, with the place of each document in the mix.
+
+    A stored table may be read in any order, so the places are worked out again
+    from the documents; sorting by mix_slot and mix_key gives the mixed order.
+    """
+    return byte_pairs.encode(mixing.arrange(docs, places=True))
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -29,6 +29,8 @@ BLOCK_BYTES = 64 * 1024
 NUMBERED = 20_000
 #: Blocks that are handed on at once.
 BATCH = 50_000
+#: Columns that hold the place of a document in the mixed order.
+PLACE = ("mix_slot", "mix_key")
 
 
 def whole_weights(weights: Sequence[float]) -> list[int]:
@@ -133,8 +135,17 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
     return placed.select("doc_id", "source", "share", "block", "slot", "order_key")
 
 
-def arrange(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
-    """All documents, written out in the mixed order: partitions and rows follow it."""
+def arrange(docs: DataFrame, weights: Mapping[str | None, float] | None = None, places: bool = False) -> DataFrame:
+    """All documents, written out in the mixed order: partitions and rows follow it.
+
+    Spark may read the files of a stored table in another order. With
+    ``places`` the columns mix_slot and mix_key are added (or replaced), and
+    sorting by them gives the mix again. The order depends on doc_id, source
+    and text alone, so the same documents get the same places each time.
+    """
+    kept = [F.col(f"`{c}`") for c in docs.columns if not (places and c in PLACE)]
+    slot, key = PLACE
     order = schedule(docs, weights).select(F.col("slot").alias("_slot"), F.col("order_key").alias("_key")).dropDuplicates(["_key"])
     placed = docs.withColumn("_own", _order_key()).join(order, F.col("_own") == F.col("_key"))
-    return placed.repartitionByRange("_slot", "_key").sortWithinPartitions("_slot", "_key").select(*docs.columns)
+    added = [F.col("_slot").alias(slot), F.col("_key").alias(key)] if places else []
+    return placed.repartitionByRange("_slot", "_key").sortWithinPartitions("_slot", "_key").select(*kept, *added)
