@@ -158,7 +158,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
-    """The documents whose language is not ``und``, with their columns; a missing ``lang`` is filled in."""
-    found = _predict(docs, docs.columns)
-    named = found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return named.select(*docs.columns)
+    """The documents whose text has a letter, with their columns; a missing ``lang`` is filled in.
+
+    If no document has a label to learn from, ``lang`` stays as it is.
+    """
+    found = _predict(docs, docs.columns).where(has_letter())
+    predicted = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
