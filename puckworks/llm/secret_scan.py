@@ -41,10 +41,17 @@ class CharacterClass(NamedTuple):
     bits: float  # entropy per character from which a window looks random
 
 
+#: Letters and digits that change places more than once, unlike a word with a number.
+_MIXED = r"(?<![0-9A-Za-z])(?!(?:[A-Za-z]+[0-9]*|[0-9]+[A-Za-z]*)(?![0-9A-Za-z]))"
+
 #: Random base64 text reaches about 4.3 bits in 24 characters, words about 3.6.
+#: The thresholds for 16 characters are passed by 99% of random strings of the alphabet.
 CLASSES = (
     CharacterClass("random_hex", re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{24,}|[0-9A-F]{24,})(?![0-9A-Za-z])"), 24, 3.0),
     CharacterClass("random_base64", re.compile(r"[A-Za-z0-9+/_-]{24,}"), 24, 4.0),
+    CharacterClass("random_short_hex", re.compile(_MIXED + r"(?:[0-9a-f]{16,}|[0-9A-F]{16,})(?![0-9A-Za-z])"), 16, 2.6),
+    CharacterClass("random_one_case", re.compile(_MIXED + r"(?:[0-9a-z]{16,}|[0-9A-Z]{16,})(?![0-9A-Za-z])"), 16, 3.0),
+    CharacterClass("random_letters_digits", re.compile(_MIXED + r"[0-9A-Za-z]{16,}(?![0-9A-Za-z])"), 16, 3.3),
 )
 
 #: Strings that look random and are harmless: ids in UUID form, sample keys, paths and names made of words.
@@ -89,12 +96,18 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_strings(text: str) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of random-looking stretches; kinds count on from the known forms."""
-    found = []
+    """(start, kind, end) of random-looking stretches; kinds count on from the known forms.
+
+    A string in which one class has found a stretch is left alone by the later ones.
+    """
+    found: list[tuple[int, int, int]] = []
+    taken = bytearray(len(text))
     for kind, chars in enumerate(CLASSES, len(KNOWN_FORMS)):
         for m in chars.pattern.finditer(text):
-            if not ALLOWED.fullmatch(m[0]):
-                found += [(m.start() + a, kind, m.start() + b) for a, b in random_stretches(m[0], chars.window, chars.bits)]
+            if not ALLOWED.fullmatch(m[0]) and taken.find(1, m.start(), m.end()) < 0:
+                for a, b in random_stretches(m[0], chars.window, chars.bits):
+                    found.append((m.start() + a, kind, m.start() + b))
+                    taken[m.start() + a : m.start() + b] = b"\1" * (b - a)
     return found
 
 
