@@ -31,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Pre-tokens in each of the two halves of a task's memory (see Memory).
 REMEMBERED = 150_000
+#: Longest pre-token that is remembered, in characters. Longer ones rarely recur.
+LONGEST = 24
 
 _LEAF_BITS = 8
 _LEAF_MASK = (1 << _LEAF_BITS) - 1
@@ -77,7 +79,8 @@ class Memory(dict):
     """Results of ``compute`` by pre-token, worked out when first asked for.
 
     When the newer half is full, it takes the place of the older one. What is
-    asked for again moves on to the new half, so common pre-tokens stay.
+    asked for again moves on to the new half, so common pre-tokens stay. Long
+    ones are worked out each time, which bounds the size of all that is kept.
     """
 
     def __init__(self, compute: Callable[[bytes], Any], half: int = REMEMBERED) -> None:
@@ -86,6 +89,8 @@ class Memory(dict):
         self.older: dict[str, Any] = {}
 
     def __missing__(self, piece: str) -> Any:
+        if len(piece) > LONGEST:
+            return self.compute(piece.encode())
         found = self.older.get(piece)
         if found is None:
             found = self.compute(piece.encode())

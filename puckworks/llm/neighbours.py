@@ -10,6 +10,7 @@ query, and the lists of all tasks are merged at the end. The result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappush, heappushpop
 
 import numpy as np
 import pandas as pd
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of a block, and pairs that are computed again at once.
-BLOCK, PAIRS = 8_192, 65_536
+#: Vectors of a block, queries that meet a block at once, and pairs that are computed again at once.
+BLOCK, STRIP, PAIRS = 8_192, 256, 16_384
 
 _BLOCK_SCHEMA = "width int, ids binary, vectors binary"
 
@@ -56,39 +57,49 @@ class Block:
 
 
 class Nearest:
-    """The best candidates so far of each query of one block."""
+    """The best candidates so far of each query of one block, as a heap with the worst on top."""
 
     def __init__(self, queries: Block, k: int) -> None:
         self.queries, self.k = queries, k
-        self.found = pd.DataFrame({"row": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
+        self.heaps: list[list[tuple[float, int]]] = [[] for _ in queries.ids]  # (score, -id)
         self.floor = np.full(len(queries.ids), -np.inf)  # score of the k-th best, by query
 
     def meet(self, block: Block) -> None:
-        """Take in the candidates of another block."""
-        q = self.queries
+        """Take in the candidates of another block, for a strip of queries at a time."""
         # Sums of int8 products up to 1,000 dimensions are exact in float32, which multiplies fastest.
-        product = q.codes.astype(np.float32) @ block.codes.astype(np.float32).T
-        cosine = product * q.scale[:, None] * block.scale
-        slack = q.error[:, None] + block.error * (1 + q.error[:, None]) + 1e-6
-        own = q.ids[:, None] == block.ids
-        least = np.where(own, -np.inf, cosine - slack)
-        floor = self.floor
+        codes = block.codes.astype(np.float32).T
+        for first in range(0, len(self.queries.ids), STRIP):
+            rows, columns = self.possible(slice(first, first + STRIP), block, codes)
+            for start in range(0, len(rows), PAIRS):
+                i, j = rows[start : start + PAIRS] + first, columns[start : start + PAIRS]
+                self.keep(i, block.ids[j], (self.queries.unit[i] * block.unit[j]).sum(axis=1))
+
+    def possible(self, strip: slice, block: Block, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (query of the strip, candidate) that may be among the nearest, by the codes' error bounds."""
+        q = self.queries
+        error = q.error[strip, None]
+        cosine = q.codes[strip].astype(np.float32) @ codes * q.scale[strip, None] * block.scale
+        slack = error + block.error * (1 + error) + 1e-6
+        own = q.ids[strip, None] == block.ids
+        floor = self.floor[strip]
         if len(block.ids) > self.k:
+            least = np.where(own, -np.inf, cosine - slack)
             floor = np.maximum(floor, np.partition(least, -self.k, axis=1)[:, -self.k])
-        rows, columns = np.nonzero((cosine + slack >= floor[:, None]) & ~own)
-        for start in range(0, len(rows), PAIRS):
-            i, j = rows[start : start + PAIRS], columns[start : start + PAIRS]
-            score = (q.unit[i] * block.unit[j]).sum(axis=1)
-            self.keep(pd.DataFrame({"row": i, "vec_id": block.ids[j], "score": score}))
-
-    def keep(self, more: pd.DataFrame) -> None:
-        merged = pd.concat([self.found, more]).sort_values(["row", "score", "vec_id"], ascending=[True, False, True])
-        self.found = merged[merged.groupby("row").cumcount() < self.k]
-        full = self.found[self.found.groupby("row").cumcount() == self.k - 1]
-        self.floor[full["row"]] = full["score"]
+        return np.nonzero((cosine + slack >= floor[:, None]) & ~own)
+
+    def keep(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        for row, found in zip(rows.tolist(), zip(scores.tolist(), (-ids).tolist())):
+            heap = self.heaps[row]
+            if len(heap) < self.k:
+                heappush(heap, found)
+            else:
+                heappushpop(heap, found)
+            if len(heap) == self.k:
+                self.floor[row] = heap[0][0]
 
     def result(self) -> pd.DataFrame:
-        return self.found.assign(query_id=self.queries.ids[self.found["row"]])[["query_id", "vec_id", "score"]]
+        found = [(query, -i, score) for query, heap in zip(self.queries.ids.tolist(), self.heaps) for score, i in heap]
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, vector_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -103,9 +114,14 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, vector_id: st
     slots = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = usable(queries, vector_id, vector).dropDuplicates().mapInArrow(_packed, _BLOCK_SCHEMA)
     offered = usable(candidates, vector_id, vector).mapInArrow(_packed, _BLOCK_SCHEMA)
-    # Every query block goes to each slot once, every candidate block to one slot.
-    asked = asked.select("width", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    offered = offered.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
+    # The slots form a grid: a query block goes to each slot of one row, a candidate block to each of
+    # one column. With some 50 candidates a query, this many rows keep the copies fewest.
+    rows = max(1, round((slots / 50) ** 0.5))
+    columns = -(-slots // rows)
+    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n)).cast("int")
+    asked = asked.select("width", dealt(rows).alias("row"), spread(columns).alias("column"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    offered = offered.select("width", spread(rows).alias("row"), dealt(columns).alias("column"), "ids", "vectors")
 
     def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, key = None, None
@@ -120,6 +136,6 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, vector_id: st
         if current is not None:
             yield current.result()
 
-    lists = asked.join(offered, ["slot", "width"]).drop("slot").mapInPandas(best, "query_id long, vec_id long, score double")
+    lists = asked.join(offered, ["row", "column", "width"]).drop("row", "column").mapInPandas(best, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return lists.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

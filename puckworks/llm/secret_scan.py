@@ -71,13 +71,13 @@ def random_stretches(text: str, window: int, bits: float) -> list[tuple[int, int
     counts: dict[str, int] = {}
     total, stretches = 0.0, []
     for i, entering in enumerate(text):
-        c = counts.get(entering, 0)
-        counts[entering] = c + 1
-        total += weight[c + 1] - weight[c]
-        if i >= window:
+        if i >= window:  # first, so that no count exceeds the window
             c = counts[leaving := text[i - window]]
             counts[leaving] = c - 1
             total += weight[c - 1] - weight[c]
+        c = counts.get(entering, 0)
+        counts[entering] = c + 1
+        total += weight[c + 1] - weight[c]
         if i >= window - 1 and total <= most + 1e-9:
             start = i - window + 1
             if stretches and start <= stretches[-1][1]:
