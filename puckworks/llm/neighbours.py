@@ -24,12 +24,16 @@ BLOCK, STRIP, PAIRS = 8_192, 256, 16_384
 _BLOCK_SCHEMA = "width int, ids binary, vectors binary"
 
 
-def usable(vectors: DataFrame, vector_id: str, vector: str) -> DataFrame:
-    """Rows (id, vector) whose vector has a direction: no null or non-finite part, not all zero."""
+def finite_parts(vectors: DataFrame, vector_id: str, vector: str) -> DataFrame:
+    """Rows (id, vector) in double precision whose vector is there and has no null or non-finite part."""
     parts = F.col(vector).cast("array<double>")
     finite = F.forall(parts, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    rows = vectors.select(F.col(vector_id).cast("long").alias("id"), parts.alias("vector"))
-    return rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull()).where(finite & F.exists(parts, lambda x: x != 0))
+    return vectors.select(F.col(vector_id).cast("long").alias("id"), parts.alias("vector")).where(parts.isNotNull() & finite)
+
+
+def usable(vectors: DataFrame, vector_id: str, vector: str) -> DataFrame:
+    """Rows (id, vector) whose vector has a direction: no null or non-finite part, not all zero."""
+    return finite_parts(vectors, vector_id, vector).where(F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0))
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

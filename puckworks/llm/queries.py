@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puckworks.llm import byte_pairs, exact_copies, languages, mixing, near_copies, neighbours, passages, secret_scan, token_counts, toxicity
+from puckworks.llm import (
+    byte_pairs,
+    exact_copies,
+    languages,
+    mixing,
+    near_copies,
+    neighbours,
+    passages,
+    secret_scan,
+    text_likelihood,
+    token_counts,
+    toxicity,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +79,13 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from the ``labels`` table."""
     return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a language model of the documents."""
+    return text_likelihood.score_texts(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the eight main components, at unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))

@@ -88,9 +88,9 @@ class Words:
     firsts: np.ndarray  # number of the first word of each text, with the total last
 
     @classmethod
-    def of(cls, data: np.ndarray, offsets: np.ndarray) -> Words:
-        """Words between ASCII white space, with A-Z lower-cased."""
-        data = lowered(data)
+    def of(cls, data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
+        """Words between ASCII white space, with A-Z lower-cased unless ``lower`` is off."""
+        data = lowered(data) if lower else data
         inner = ~_SPACE[data]
         begins, ends = inner.copy(), inner.copy()
         begins[1:] &= ~inner[:-1]
@@ -102,9 +102,9 @@ class Words:
         return cls(data, starts, ends, span_hashes(data, starts, ends), np.searchsorted(starts, offsets))
 
 
-def words_of(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
+def words_of(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, int, Words]]:
     """(first text, end, their words) for ranges of the given texts."""
     data, offsets = joined_bytes(texts)
     for first, last in chunks(offsets):
         part = offsets[first : last + 1]
-        yield first, last, Words.of(data[part[0] : part[-1]], part - part[0])
+        yield first, last, Words.of(data[part[0] : part[-1]], part - part[0], lower)
