@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckworks import schemas
-from puckworks.plans import dashboard, quality, reports
+from puckworks.plans import dashboard, quality, reports, skaters, teams
 from puckworks.plans.warehouse import STORED_MODELS, StoredWarehouse, Warehouse, built_warehouse, row_counts
 from puckworks.session import warehouse_dir
 from puckworks.sources.pictures import player_pictures_from_json
@@ -272,6 +272,41 @@ def career_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.career_teams(wh, dashboard.most_active_player(wh))
 
 
+# ------------------------------------------------------------ teams and skaters
+
+
+def team_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return teams.team_standings(_wh(spark, source_dir))
+
+
+def team_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return teams.team_ratings(_wh(spark, source_dir))
+
+
+def score_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return teams.score_mismatches(_wh(spark, source_dir))
+
+
+def point_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return skaters.point_streaks(_wh(spark, source_dir))
+
+
+def teammate_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return skaters.teammate_impact(_wh(spark, source_dir))
+
+
+def age_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return skaters.age_curve(_wh(spark, source_dir))
+
+
+def scoring_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return skaters.scoring_forecast(_wh(spark, source_dir))
+
+
+def similar_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return skaters.similar_seasons(_wh(spark, source_dir))
+
+
 # ------------------------------------------------------------ reports
 
 

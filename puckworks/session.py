@@ -13,7 +13,7 @@ import re
 import tempfile
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry. Adaptive execution re-plans
 # joins and partition counts from measured shuffle sizes, splits skewed join
@@ -97,3 +97,9 @@ def shared_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder holding the stored tables of the warehouse."""
     return f"{shared_dir(spark)}/puckworks/warehouse"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as written to the shared folder now, so later steps survive lost executors and don't compute it again."""
+    shared_dir(df.sparkSession)  # names a checkpoint folder for local sessions without one
+    return df.checkpoint()
