@@ -4,7 +4,7 @@ Fifty checks are declared on the built tables (:data:`DECLARED_CHECKS`).
 ``quality_report`` evaluates all of them as one plan: checks that look at
 single rows (NULLs, code lists, ranges, the three cross-column rules) are
 fused into one aggregate pass per table, and key checks (uniqueness,
-relationships) each add one grouped aggregate. The result has one row per
+relationships) of all tables into one grouped aggregate. The result has one row per
 check with its failure count, severity and status.
 
 The per-family functions (``not_null_failures`` ...) return the offending
@@ -13,7 +13,7 @@ rows themselves, for inspecting a failure.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -159,43 +159,52 @@ def _meta(check: Check) -> list[Column]:
     ]
 
 
+def _row_failures(wh: Warehouse, table: str, declared: list[Check]) -> DataFrame:
+    """Failures of all single-row checks of a table, from one aggregate over it."""
+    counts = wh.model(table).agg(*[F.count_if(_offending(chk)).alias(f"_f{i}") for i, chk in enumerate(declared)])
+    found = [F.struct(*_meta(chk), c(f"_f{i}").cast("bigint").alias("failures")) for i, chk in enumerate(declared)]
+    return counts.select(F.explode(F.array(*found)).alias("r")).select("r.*")
+
+
+def _key_failures(wh: Warehouse, declared: list[Check]) -> DataFrame:
+    """Failures of all checks on keys: repeated keys, and rows without a parent.
+
+    Every table is read once. Each row gives one entry per check with the key
+    it holds there, and so does each parent row. Tasks count equal entries before
+    the shuffle, so a frequent key is a single entry of each task.
+    """
+    entries: dict[str, list[Column]] = {}
+
+    def enter(table: str, number: int, columns: Sequence[str], parent: bool) -> None:
+        key = F.array(*(c(x).cast("string") for x in columns))
+        entry = F.struct(F.lit(number).alias("number"), key.alias("key"), F.lit(parent).alias("parent"))
+        entries.setdefault(table, []).append(entry)
+
+    for i, chk in enumerate(declared):
+        enter(chk.table, i, chk.columns, False)
+        if chk.parent:
+            enter(chk.parent[0], i, chk.parent[1:], True)
+    # A single NULL is no key; in a combination NULLs are equal.
+    is_key = (F.size("key") > 1) | c("key")[0].isNotNull()
+    read = [wh.model(table).select(F.explode(F.array(*own)).alias("e")).select("e.*").where(is_key) for table, own in entries.items()]
+    keys = reduce(DataFrame.unionByName, read).groupBy("number", "key").agg(F.count_if(~c("parent")).alias("rows"), F.max("parent").alias("parent"))
+    found = keys.groupBy("number").agg(F.count_if(c("rows") > 1).alias("repeated"), F.sum(F.when(~c("parent"), c("rows"))).alias("orphans"))
+    names = F.explode(F.array(*(F.struct(F.lit(i).alias("number"), *_meta(chk)) for i, chk in enumerate(declared))))
+    named = keys.sparkSession.range(1).select(names.alias("m")).select("m.*").join(found, "number", "left")
+    failures = F.when(c("check_type") == "relationship", c("orphans")).otherwise(c("repeated"))
+    return named.withColumn("failures", F.coalesce(failures, F.lit(0))).drop("number", "repeated", "orphans")
+
+
 def check_failures(wh: Warehouse, declared: tuple[Check, ...] = DECLARED_CHECKS) -> DataFrame:
-    """Failure count of every declared check, one row per check."""
-    parts: list[DataFrame] = []
+    """Failure count of every declared check, one row per check; each table is read at most twice."""
     row_checks: dict[str, list[Check]] = {}
     for chk in declared:
         if chk.kind in _ROW_KINDS:
             row_checks.setdefault(chk.table, []).append(chk)
-    # One aggregate pass per table for all of its single-row checks.
-    for table, group in row_checks.items():
-        counts = wh.model(table).agg(
-            *[F.count_if(_offending(chk)).alias(f"_f{i}") for i, chk in enumerate(group)]
-        )
-        rows = F.explode(
-            F.array(*[F.struct(*_meta(chk), c(f"_f{i}").cast("bigint").alias("failures")) for i, chk in enumerate(group)])
-        )
-        parts.append(counts.select(rows.alias("r")).select("r.*"))
-    for chk in declared:
-        if chk.kind in _ROW_KINDS:
-            continue
-        df = wh.model(chk.table)
-        if chk.kind == "unique":
-            bad = checks.check_unique(df, chk.columns[0])
-            n = F.count(F.lit(1))
-        elif chk.kind == "unique_combination":
-            bad = checks.check_unique_combination(df, chk.columns)
-            n = F.count(F.lit(1))
-        elif chk.kind == "relationship":
-            parent_table, parent_col = chk.parent
-            bad = checks.check_relationship(df, chk.columns[0], wh.model(parent_table), parent_col)
-            n = F.coalesce(F.sum("occurrences"), F.lit(0))
-        else:
-            raise ValueError(chk.kind)
-        parts.append(bad.agg(n.cast("bigint").alias("failures")).select(*_meta(chk), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [_row_failures(wh, table, group) for table, group in row_checks.items()]
+    if key_checks := [chk for chk in declared if chk.kind not in _ROW_KINDS]:
+        parts.append(_key_failures(wh, key_checks))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_report(wh: Warehouse, declared: tuple[Check, ...] = DECLARED_CHECKS) -> DataFrame:

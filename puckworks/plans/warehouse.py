@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import hashlib
 import threading
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from puckworks.operators.profile import profile_columns
 from puckworks.plans import models
 from puckworks.session import warehouse_dir
+from puckworks.sources.exports import load_exports
 from puckworks.sources.pictures import player_pictures_from_json
 from puckworks.sources.files import list_source_files
 from puckworks.sources.raw import RawTables
@@ -195,15 +197,6 @@ class StoredWarehouse(Warehouse):
         return value
 
 
-def store_models(wh: StoredWarehouse) -> DataFrame:
-    """Store every model in dependency order; one row per table with its row count."""
-    counts = []
-    for name in STORED_MODELS:
-        table = wh.model(name)
-        counts.append((name, table.count()))
-    return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count per named table as one distributed union of single-row counts."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
@@ -265,26 +258,39 @@ def snapshot_store(spark: SparkSession, source_dir: str, root: str | None = None
     return fingerprint, TableStore(spark, f"{root or warehouse_dir(spark)}/builds/{fingerprint}")
 
 
-def build_into(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+def build_into(spark: SparkSession, source_dir: str, store: TableStore, inputs: dict[str, DataFrame] | None = None) -> None:
     """Store the lookups, the ten models in dependency order, the profile tables and the quality report.
 
+    ``inputs`` replaces raw tables of the folder, as in :class:`Warehouse`.
     Each table is replaced all-or-nothing and the build counts as complete
     only when its marker is written last, so a build stopped midway and
-    started again ends in the same state as an uninterrupted one. Returns
-    one row per stored model with its row count.
+    started again ends in the same state as an uninterrupted one.
     """
     from puckworks.plans.quality import quality_report
 
     raw = RawTables(spark, source_dir)
     for name in LOOKUPS:
         store.replace(raw.lookup(name), name)
-    wh = StoredWarehouse(spark, source_dir, store=store, raw=_StoredLookups(spark, source_dir, store))
-    counts = store_models(wh)
+    wh = StoredWarehouse(spark, source_dir, store=store, raw=_StoredLookups(spark, source_dir, store), inputs=inputs)
+    for name in STORED_MODELS:
+        wh.model(name)  # stored when first asked for
     for name in PROFILE_TABLES:
-        store.replace(wh.model(name), name)
+        if name not in wh.inputs:
+            store.replace(wh.model(name), name)
     store.replace(quality_report(wh), "quality_report")
     store.replace(spark.createDataFrame([(store.root,)], "build string"), BUILD_MARKER)
-    return counts
+
+
+def build_from_exports(spark: SparkSession, export_dir: str, lookup_dir: str, store: TableStore) -> DataFrame:
+    """Load CSV exports and saved player files, and build all models from them.
+
+    ``lookup_dir`` holds the lookup lists. Everything is stored in ``store``,
+    where the same exports give the same tables each time. Returns a profile
+    of every loaded column (see :func:`~puckworks.operators.profile.profile_columns`).
+    """
+    loaded = load_exports(spark, export_dir, store)
+    build_into(spark, lookup_dir, store, inputs=loaded)
+    return reduce(DataFrame.unionByName, [profile_columns(table, name) for name, table in loaded.items()])
 
 
 def built_warehouse(spark: SparkSession, source_dir: str, root: str | None = None, rebuild: bool = False) -> ReadWarehouse:

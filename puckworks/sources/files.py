@@ -7,7 +7,8 @@ handling and no ``NA`` rule, so quote characters and ``NA`` text survive as
 text; only an empty field is NULL. Both read with a declared schema and fail
 on a value that does not fit its column.
 
-Gzip files cannot be split, so each is read by one task; convert them to
+Standard values may hold line breaks, so each standard file, too, is read by one
+task: export large tables as many files. Gzip files cannot be split, either. Convert both to
 parquet once and read the parquet afterwards.
 """
 
@@ -26,6 +27,7 @@ STANDARD_CSV = {
     "escape": '"',
     "nullValue": "NA",
     "emptyValue": "",
+    "multiLine": "true",
     "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']",
 }

@@ -103,3 +103,16 @@ class TableStore:
         marker = self.spark.createDataFrame([(f"{version}\t{record}",)], "value string").coalesce(1)
         marker.write.mode("errorifexists").text(f"{self._table_dir(name)}/commits/{version}")
         return self._read_version(name, version, df.schema)
+
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
+        """Replace those partitions of the current version in which ``df`` has rows; return the table.
+
+        Files of all other partitions stay as they are. Spark swaps the new
+        partitions in after writing all of them. That is not one step, so
+        ``df`` must be something that can be made again if a stop comes in
+        between, and must not read the table itself.
+        """
+        stored = self.read(name)
+        writer = df.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
+        return self.read(name)

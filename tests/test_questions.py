@@ -121,6 +121,13 @@ def faulty(spark):
     )
 
 
+def test_quality_report_reads_each_table_at_most_twice(spark, sf0001):
+    wh = built_warehouse(spark, sf0001)
+    plan = quality.quality_report(wh)._jdf.queryExecution().optimizedPlan().toString()
+    key = wh.fct_player_game_stats._jdf.queryExecution().optimizedPlan().toString().split("#")[0].split()[-1].strip("[")
+    assert 1 <= sum(key in line for line in plan.splitlines() if "Relation" in line) <= 2
+
+
 def test_quality_report_finds_what_is_planted(faulty):
     report = quality.quality_report(faulty).collect()
     assert len(report) == len(quality.DECLARED_CHECKS) == 50

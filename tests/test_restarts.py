@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from puckworks.operators.distributions import kernel_density
 from puckworks.plans import incremental, models
 from puckworks.plans.warehouse import Warehouse
 from puckworks.sources.raw import RawTables
+from puckworks.sources.store import TableStore
 from puckworks.streaming.ledger import BatchLedger
 
 
@@ -31,16 +34,46 @@ def test_merge_of_games_without_id_equals_full_build(spark, odd_dir):
     assert rows(incremental.merge_game_records(merged, later)) == rows(merged)
 
 
-def test_refresh_of_lines_without_season_equals_full_build(spark, odd_dir):
+def test_refresh_of_lines_without_season_equals_full_build(spark, odd_dir, tmp_path):
     raw = RawTables(spark, odd_dir).raw("raw_game_skater_stats")
     first, later = halves(raw)
-    stored = Warehouse(spark, odd_dir, inputs={"raw_game_skater_stats": first}).agg_player_season_stats
+    store = TableStore(spark, str(tmp_path))
+    store.replace(Warehouse(spark, odd_dir, inputs={"raw_game_skater_stats": first}).agg_player_season_stats, "agg_player_season_stats", ["season_start"])
     full = Warehouse(spark, odd_dir, inputs={"raw_game_skater_stats": first.unionByName(later)})
-    refreshed = incremental.refresh_season_rows(stored, full, later)
+    refreshed = incremental.refresh_seasons(store, full, later)
     assert full.agg_player_season_stats.where("season_start IS NULL").count() > 0
     assert rows(refreshed) == rows(full.agg_player_season_stats)
 
 
+def test_refresh_leaves_files_of_other_seasons_as_they_were(spark, odd_dir, tmp_path):
+    wh, table = Warehouse(spark, odd_dir), "agg_player_season_stats"
+    store = TableStore(spark, str(tmp_path))
+    full = store.replace(wh.agg_player_season_stats, table, ["season_start"])
+    before, want = file_times(store, table), rows(full)
+    season = full.where("season_start IS NOT NULL").first()["season_start"]
+    later = incremental.with_season(wh.raw_game_skater_stats, wh.dim_game).where(F.col("season_start") == season).drop("season_start")
+    assert rows(incremental.refresh_seasons(store, wh, later)) == want
+    after = file_times(store, table)
+    changed = {p.parent.name for p in before.keys() ^ after.keys()}
+    assert changed == {f"season_start={season}"} and all(after[p] == t for p, t in before.items() if p in after)
+
+
+def file_times(store, table):
+    return {p: p.stat().st_mtime_ns for p in Path(store.path(table)).rglob("*.parquet")}
+
+
+def test_refresh_empties_a_season_that_lost_its_last_row(spark, odd_dir, tmp_path):
+    wh, table = Warehouse(spark, odd_dir), "agg_player_season_stats"
+    store = TableStore(spark, str(tmp_path))
+    full = store.replace(wh.agg_player_season_stats, table, ["season_start"])
+    season = full.where("season_start IS NOT NULL").first()["season_start"]
+    marked = incremental.with_season(wh.raw_game_skater_stats, wh.dim_game)
+    own = F.col("season_start").eqNullSafe(F.lit(season))
+    without = Warehouse(spark, odd_dir, inputs={"raw_game_skater_stats": marked.where(~own).drop("season_start")})
+    refreshed = incremental.refresh_seasons(store, without, marked.where(own).drop("season_start"))
+    assert rows(refreshed) == rows(full.where(~own))
+
+
 def test_ledger_commits_after_a_stop_during_the_marker(spark, tmp_path):
     ledger = BatchLedger(spark, str(tmp_path))
     (tmp_path / "commits" / "000000000000-stopped" / "_temporary").mkdir(parents=True)

@@ -10,10 +10,12 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
-from puckworks import schemas
+from puckworks import jobs, schemas
+from puckworks.operators.profile import profile_columns
+from puckworks.plans.warehouse import STORED_MODELS, Warehouse, build_from_exports
+from puckworks.session import warehouse_dir
 from puckworks.sources import files
-from puckworks.plans.warehouse import Warehouse
-from puckworks.sources.exports import import_exports
+from puckworks.sources.exports import import_exports, load_exports
 from puckworks.sources.pictures import player_pictures_from_json
 from puckworks.sources.raw import RawTables, missing_to_null
 from puckworks.sources.store import TableStore
@@ -132,3 +134,73 @@ def test_gzip_csv_keeps_surrounding_spaces(spark):
     path = os.path.join(tempfile.mkdtemp(), "out")
     files.write_csv_gzip(spark.createDataFrame([(" a ",)], "code string"), path)
     assert files.scan_csv_gzip(spark, path, T.StructType([T.StructField("code", T.StringType())])).first()["code"] == " a "
+
+
+def write_delivery(folder: str, city: str) -> str:
+    """CSV exports of one game each way, made up for the test, with the given birth city, and a player file."""
+    text = {
+        "raw_game": "game_id,season,type,date_time_gmt,away_team_id,home_team_id,away_goals,home_goals,outcome,home_rink_side_start,venue,venue_link,venue_time_zone_id,venue_time_zone_offset,venue_time_zone_tz\n"
+        '2010020001,20102011,R,2010-10-08T01:02:03.456789,1,2,1,2,home win REG,left," The ""Ice"", Hall\nNorth ",/v/null,Zone,-5,EST\n',
+        "raw_player_info": "player_id,first_name,last_name,nationality,birth_city,primary_position,birth_date,birth_state_province,height,height_cm,weight,shoots_catches\n"
+        f'7,Zoë,Hall,NA,{city},C,1990-01-02T00:00:00,,"6\' 2""",188,200,L\n',
+        "raw_team_info": "team_id,franchise_id,short_name,team_name,abbreviation,link\n1,10,North,Owls,NOR,/1\n2,20,South,Foxes,SOU,/2\n",
+        "raw_game_skater_stats": ",".join(schemas.RAW_GAME_SKATER_STATS.names) + "\n2010020001,7,2,900,1,1,3,NA,0,0,2,0,0,1,,0,0,1,1,800,50,50\n",
+    }
+    os.makedirs(f"{folder}/player_json/a/b")
+    for name, content in text.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write(content)
+    with open(f"{folder}/player_json/a/b/7.json", "w") as fh:
+        fh.write('{"playerId": 7,\n "headshot": "h"}')
+    return folder
+
+
+def test_build_from_exports(spark, sf0001):
+    store = TableStore(spark, tempfile.mkdtemp())
+    delivery = write_delivery(tempfile.mkdtemp(), '" Łódź, ""Old"" Town "')
+    profile = lambda: sorted(map(tuple, build_from_exports(spark, delivery, sf0001, store).collect()))
+    tables = lambda: {n: sorted(map(tuple, store.read(n).collect()), key=repr) for n in (*STORED_MODELS, "raw_game", "player_pics")}
+    first = profile()
+    assert len(first) == sum(len(s) for n, s in schemas.RAW_SCHEMAS.items() if n != "player_json") + 3
+    found = {r[:2]: r[2:] for r in first}
+    assert found["raw_team_info", "team_id"] == (2, 0, 2) and found["raw_player_info", "nationality"] == (1, 1, 0)
+    assert found["raw_game_skater_stats", "hits"] == (1, 1, 0) and found["player_pics", "heroimage"] == (1, 1, 0)
+    assert store.read("raw_game").first()["venue"] == ' The "Ice", Hall\nNorth '
+    assert store.read("raw_game").first()["date_time_gmt"].microsecond == 456789
+    assert store.read("dim_player").first()["birth_city"] == ' Łódź, "Old" Town '
+    assert tuple(store.read("player_pics").first()) == ("7", "h", None)
+    assert store.read("agg_player_season_stats").first()["total_points"] == 2
+    before = tables()
+    assert profile() == first and tables() == before
+
+
+def test_exports_with_a_value_of_another_type_fail_and_keep_the_earlier_table(spark):
+    store = TableStore(spark, tempfile.mkdtemp())
+    load_exports(spark, write_delivery(tempfile.mkdtemp(), "Kyiv"), store)
+    broken = write_delivery(tempfile.mkdtemp(), "Oslo")
+    with open(f"{broken}/raw_team_info.csv", "w") as fh:
+        fh.write("team_id,franchise_id,short_name,team_name,abbreviation,link\n1,ten,North,Owls,NOR,/1\n")
+    with pytest.raises(Exception):
+        load_exports(spark, broken, store)
+    assert store.read("raw_team_info").count() == 2
+
+
+def test_column_profiles(spark):
+    df = spark.createDataFrame([("a", 1), ("A", 1), ("a ", None), (None, 1), ("a", 2)], "`s.x` string, n long")
+    assert sorted(map(tuple, profile_columns(df, "t").collect())) == [("t", "n", 5, 1, 2), ("t", "s.x", 5, 1, 3)]
+    assert sorted(map(tuple, profile_columns(df.limit(0), "t").collect())) == [("t", "n", 0, 0, 0), ("t", "s.x", 0, 0, 0)]
+
+
+def test_stored_raw_tables_and_lookups(spark, odd_dir):
+    store, given = TableStore(spark, warehouse_dir(spark)), RawTables(spark, odd_dir)
+    same = lambda a, b: a.schema.names == b.schema.names and a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+    for name in ("raw_game_skater_stats", "raw_game", "raw_player_info", "raw_team_info"):
+        returned = getattr(jobs, f"load_{name}")(spark, odd_dir)
+        assert same(returned, store.read(name)) and same(returned, missing_to_null(given.exported(name)))
+    listed = jobs.load_lookups(spark, odd_dir)
+    assert all(same(store.read(name), given.exported(name)) for name in schemas.LOOKUP_SCHEMAS)
+    assert {r["lookup"]: r["count"] for r in listed.groupBy("lookup").count().collect()} == {
+        "country": given.exported("country_mapping").count(),
+        "state": given.exported("state_mapping").count(),
+        "team_logo": given.exported("team_logos").count(),
+    }
