@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puckworks.llm.rows import whole_row
 from puckworks.llm.words import slices
 
 #: How text is cut into pre-tokens before any merge.
@@ -185,16 +186,16 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "input_ids", rank_fil
     texts give an empty array. The whole text is encoded, whatever its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_rank_file(rank_file))
-    kept = [c for c in docs.columns if c not in (text, ids)]
+    own = whole_row(docs, but=(text, ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(shared.value)
         for batch in slices(batches):
-            column = pa.array(map(bpe.encode, batch.column(text).to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), column], [*kept, ids])
+            column = pa.array(map(bpe.encode, batch.column("given").to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), column], ["row", "made"])
 
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept), F.array().cast("array<int>").alias(ids)).schema
-    return docs.select(*(F.col(f"`{c}`") for c in [*kept, text])).mapInArrow(run, schema)
+    schema = docs.select(own, F.array().cast("array<int>").alias("made")).schema
+    return docs.select(own, F.col(text).alias("given")).mapInArrow(run, schema).select("row.*", F.col("made").alias(ids))
 
 
 def decode(docs: DataFrame, ids: str = "input_ids", text: str = "text", rank_file: str | None = None) -> DataFrame:
@@ -203,16 +204,16 @@ def decode(docs: DataFrame, ids: str = "input_ids", text: str = "text", rank_fil
     A missing array gives empty bytes; an id outside the table raises KeyError.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_rank_file(rank_file))
-    kept = [c for c in docs.columns if c not in (text, ids)]
+    own = whole_row(docs, but=(text, ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(shared.value)
         for batch in slices(batches):
-            column = pa.array([bpe.decode(x or []) for x in batch.column(ids).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), column], [*kept, text])
+            column = pa.array([bpe.decode(x or []) for x in batch.column("given").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), column], ["row", "made"])
 
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept), F.lit(b"").alias(text)).schema
-    return docs.select(*(F.col(f"`{c}`") for c in [*kept, ids])).mapInArrow(run, schema)
+    schema = docs.select(own, F.lit(b"").alias("made")).schema
+    return docs.select(own, F.col(ids).alias("given")).mapInArrow(run, schema).select("row.*", F.col("made").alias(text))
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str | None = None, remembered: int = 500_000) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from puckworks.llm.intermediate import stored
+from puckworks.llm.rows import whole_row
 
 #: Counters of the sketch, and the most digests that are ever broadcast.
 TRACKED, BROADCAST = 16_384, 1_000
@@ -67,9 +68,9 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that :func:`find_copies` keeps, with all their columns."""
-    kept = find_copies(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_sha"))
-    marked = docs.withColumn("_sha", text_digest(text))
-    found = marked.join(kept, (F.col("_sha") == F.col("_keep_sha")) & F.col(doc_id).eqNullSafe(F.col("_keep_id")), "left_semi")
+    kept = find_copies(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("keep_id"), F.col("text_sha256").alias("keep_sha"))
+    rows = docs.select(whole_row(docs), F.col(doc_id).alias("id"), text_digest(text).alias("sha"))
+    found = rows.join(kept, (F.col("sha") == F.col("keep_sha")) & F.col("id").eqNullSafe(F.col("keep_id")), "left_semi")
     # Repeated rows of one id and text are still together here.
-    first = F.row_number().over(Window.partitionBy("_sha", doc_id).orderBy(F.lit(1)))
-    return found.withColumn("_first", first).where("_first = 1").select(*docs.columns)
+    first = F.row_number().over(Window.partitionBy("sha", "id").orderBy(F.lit(1)))
+    return found.withColumn("first", first).where("first = 1").select("row.*")

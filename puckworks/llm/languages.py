@@ -20,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from puckworks.llm.rows import whole_row
 from puckworks.llm.words import joined_bytes, lowered, slices
 
 #: Columns of the n-gram sets by n; longer n-grams share columns by hash.
 COLUMNS = {1: 1 << 8, 2: 1 << 14, 3: 1 << 15}
 #: Most texts that training reads, landmarks among them, and the ridge penalty.
 SAMPLE, LANDMARKS, PENALTY = 2_400, 300, 1e-2
+#: Most bytes of all texts that training reads.
+SAMPLE_BYTES = 64 << 20
 #: Parts in which a group is thinned out before a sample is drawn from it.
 PARTS = 64
 #: Texts scored in one product.
@@ -103,13 +106,23 @@ def first_of_each(rows: DataFrame, group: str, most: int) -> DataFrame:
     return few.withColumn("turn", turn(group)).where(F.col("turn") <= most)
 
 
+def within_bytes(rows: DataFrame, order: str, most: int = SAMPLE_BYTES) -> DataFrame:
+    """The rows of a small sample whose texts, taken in some order, fit into ``most`` bytes.
+
+    Only sizes are put in order here; longer texts are passed over whole.
+    """
+    sizes = rows.select(order, F.octet_length("text").alias("size")).where(F.col("size") <= most // 8)
+    total = F.sum("size").over(Window.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.join(F.broadcast(sizes.withColumn("total", total).where(F.col("total") <= most).select(order).distinct()), order, "left_semi")
+
+
 def training_sample(docs: DataFrame, usable: Column, most: int = SAMPLE) -> tuple[list[str], list[str]]:
-    """At most ``most`` usable labelled texts, as evenly over the languages as they allow."""
+    """At most ``most`` usable labelled texts, of SAMPLE_BYTES together, as evenly over the languages as they allow."""
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     key = F.xxhash64("doc_id").alias("key")
     chosen = first_of_each(labelled.select("lang", key), "lang", most).orderBy("turn", "key").limit(most)
     rows = labelled.select("lang", "text", key).join(F.broadcast(chosen.select("key").distinct()), "key", "left_semi")
-    found = rows.orderBy("key").limit(most).collect()
+    found = within_bytes(rows, "key").orderBy("key").limit(most).collect()
     return [r["text"] for r in found], [r["lang"] for r in found]
 
 
@@ -118,30 +131,30 @@ def held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def _predict(docs: DataFrame, kept: list[str]) -> DataFrame:
-    """The named columns of ``docs`` with lang_pred and score, by a model trained on ``docs``."""
+def _predict(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` (as ``row``) with lang_pred and score, by a model trained on ``docs``."""
     model = LanguageModel.fit(*training_sample(docs, ~held_out(4, 2)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in slices(batches):
-            readable = batch.column("_readable").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
+            readable = batch.column("readable").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             names, scores = np.full(len(readable), UNKNOWN, object), np.zeros(len(readable))
-            outputs = model.outputs(batch.column("_text").filter(pa.array(readable)))
+            outputs = model.outputs(batch.column("text").filter(pa.array(readable)))
             if len(outputs):
                 names[readable] = np.array(model.languages, object)[outputs.argmax(axis=1)]
                 scores[readable] = np.clip((outputs.max(axis=1) + 1) / 2, 0, 1)
-            columns = [*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, "lang_pred", "score"])
+            columns = [batch.column("row"), pa.array(names, pa.string()), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "lang_pred", "score"])
 
-    rows = docs.select(*kept, F.col("text").alias("_text"), has_letter().alias("_readable"))
-    schema = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return rows.mapInArrow(run, schema)
+    own = whole_row(docs)
+    schema = docs.select(own, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    return docs.select(own, "text", has_letter().alias("readable")).mapInArrow(run, schema)
 
 
-def has_letter() -> Column:
-    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+def has_letter(text: str = "text") -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
@@ -153,8 +166,8 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     letter get ``und`` and score 0, as do all texts if no document has a
     label. Repeated rows give repeated results.
     """
-    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("held_out", held_out(4, 2))
-    return _predict(docs, ["doc_id", "held_out"])
+    docs = docs.select(F.col("doc_id").cast("long"), held_out(4, 2).alias("held_out"), "text", "lang")
+    return _predict(docs).select("row.doc_id", "row.held_out", "lang_pred", "score")
 
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
@@ -162,6 +175,7 @@ def drop_unknown(docs: DataFrame) -> DataFrame:
 
     If no document has a label to learn from, ``lang`` stays as it is.
     """
-    found = _predict(docs, docs.columns).where(has_letter())
+    found = _predict(docs).where(has_letter("row.text"))
     predicted = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
-    return found.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
+    lang = F.coalesce("row.lang", predicted).alias("lang")
+    return found.select(*(lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))

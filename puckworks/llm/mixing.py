@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from puckworks.llm.intermediate import stored
+from puckworks.llm.rows import whole_row
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 64 * 1024
@@ -143,9 +144,7 @@ def arrange(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
     sorting by them gives the mix again. The order depends on doc_id, source
     and text alone, so the same documents get the same places each time.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns if not (places and c in PLACE)]
-    slot, key = PLACE
-    order = schedule(docs, weights).select(F.col("slot").alias("_slot"), F.col("order_key").alias("_key")).dropDuplicates(["_key"])
-    placed = docs.withColumn("_own", _order_key()).join(order, F.col("_own") == F.col("_key"))
-    added = [F.col("_slot").alias(slot), F.col("_key").alias(key)] if places else []
-    return placed.repartitionByRange("_slot", "_key").sortWithinPartitions("_slot", "_key").select(*kept, *added)
+    order = schedule(docs, weights).select("slot", "order_key").dropDuplicates(["order_key"])
+    placed = docs.select(whole_row(docs, but=PLACE if places else ()), _order_key().alias("order_key")).join(order, "order_key")
+    added = [F.col(own).alias(name) for own, name in zip(("slot", "order_key"), PLACE)] if places else []
+    return placed.repartitionByRange("slot", "order_key").sortWithinPartitions("slot", "order_key").select("row.*", *added)

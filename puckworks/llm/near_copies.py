@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from puckworks.llm.components import connected
 from puckworks.llm.intermediate import stored
+from puckworks.llm.rows import whole_row
 from puckworks.llm.shingles import shingle_sets
 from puckworks.llm.words import slices
 
@@ -70,12 +71,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append(np.minimum(grouped, _OVERFLOW).astype(np.uint8).tobytes())
         columns = [
             batch.column("doc_id"),
+            batch.column("text_key"),
             pa.array(sizes, pa.int64()),
             pa.array(ids, pa.int64()),
             pa.array(sketches, pa.list_(pa.int64())),
             pa.array(counts, pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch", "counts"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_id", "sketch", "counts"])
 
 
 class CountTree:
@@ -224,11 +226,20 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["set_id", "hashes"])
 
 
+def _same_document(a: DataFrame, b: DataFrame) -> Column:
+    """Whether two rows are of one document; documents without an id are told apart by their text."""
+    return (a["text_key"] == b["text_key"]) & a["doc_id"].eqNullSafe(b["doc_id"])
+
+
+def _with_text_key(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text", *more)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs that are links, read from the texts of the sets they name."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    needed = sets.join(named, "set_id", "left_semi").select("doc_id").distinct()
-    texts = docs.join(needed, "doc_id", "left_semi").select("text")
+    needed = sets.join(named, "set_id", "left_semi").select("first.*").distinct()
+    texts = docs.join(needed, _same_document(docs, needed), "left_semi").select("text")
     full = stored(texts.mapInArrow(_full_sets, "set_id long, hashes binary").dropDuplicates(["set_id"]))
     side = lambda name: full.select(F.col("set_id").alias(name), F.col("hashes").alias(f"{name}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set").mapInArrow(_similar, "a long, b long")
@@ -240,22 +251,17 @@ def _members(blocks: DataFrame, sets: DataFrame, meeting: Column) -> DataFrame:
     return rows.repartition("key", "meeting").sortWithinPartitions("key", "meeting")
 
 
-def find_near_copies(docs: DataFrame) -> DataFrame:
-    """Groups of documents that are linked by similar texts.
+def near_copy_groups(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key and n_shingles of each document, and the first document of its group (no_id, doc_id, text_key).
 
-    Two documents are linked if the Jaccard similarity of their sets of
-    5-word shingles is at least 0.8. Columns: doc_id, n_shingles (size of the
-    set) and component_id, the smallest doc_id that links lead to. Texts of
-    fewer than five words have one shingle; texts without words, and missing
-    ones, have none and are linked with nothing. Equal sets are one set, so
-    exact copies cost one row each. Null ids are left out of no group but name
-    none.
+    ``docs`` has the columns of :func:`_with_text_key`. See :func:`find_near_copies`.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, sketch array<long>, counts binary"))
+    schema = "doc_id long, text_key long, n_shingles long, set_id long, sketch array<long>, counts binary"
+    described = stored(docs.select("doc_id", "text_key", "text").mapInArrow(_describe, schema))
+    itself = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     filled = described.where("n_shingles > 0")
     what = F.struct("n_shingles", "sketch", "counts")
-    sets = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.any_value(what).alias("what")).select("set_id", "doc_id", "what.*"))
+    sets = stored(filled.groupBy("set_id").agg(F.min(itself).alias("first"), F.any_value(what).alias("what")).select("set_id", "first", "what.*"))
 
     hashes = sets.select("set_id", F.explode("sketch").alias("key"))
     common = hashes.agg(F.expr(f"approx_top_k(key, {COMMON}, {TRACKED})").alias("top")).select(F.explode("top").alias("top"))
@@ -282,14 +288,35 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     more = _verified(stored(rest.join(tried, ["a", "b"], "left_anti")), sets, docs)
     roots = connected(more.union(roots.select("node", "root")))
 
-    grouped = sets.select("set_id", "doc_id").join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("set_id", "component_id")
-    linked = filled.select("doc_id", "n_shingles", "set_id").join(named, "set_id").select("doc_id", "n_shingles", "component_id")
-    return linked.union(described.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
+    grouped = sets.select("set_id", "first").join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("group"))
+    named = grouped.join(smallest, "root").select("set_id", "group")
+    columns = ("doc_id", "text_key", "n_shingles", "group")
+    return filled.join(named, "set_id").select(*columns).union(described.where("n_shingles = 0").withColumn("group", itself).select(*columns))
+
+
+def find_near_copies(docs: DataFrame) -> DataFrame:
+    """Groups of documents that are linked by similar texts.
+
+    Two documents are linked if the Jaccard similarity of their sets of
+    5-word shingles is at least 0.8. Columns: doc_id, n_shingles (size of the
+    set) and component_id, the smallest doc_id that links lead to. Texts of
+    fewer than five words have one shingle; texts without words, and missing
+    ones, have none and are linked with nothing. Equal sets are one set, so
+    exact copies cost one row each. Documents without an id link others like
+    any document, but name a group only if it has no id at all.
+    """
+    return near_copy_groups(_with_text_key(docs)).select("doc_id", "n_shingles", F.col("group.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents left when each group of :func:`find_near_copies` keeps its smallest id."""
-    dropped = find_near_copies(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents left when each group of :func:`find_near_copies` keeps one: that of the smallest id.
+
+    A group without ids keeps one as well. If the row that stays is repeated,
+    its repetitions stay.
+    """
+    rows = _with_text_key(docs, whole_row(docs))
+    first = (F.col("text_key") == F.col("group.text_key")) & F.col("doc_id").eqNullSafe(F.col("group.doc_id"))
+    dropped = near_copy_groups(rows).where(F.col("n_shingles") > 0).where(~first).select("doc_id", "text_key")
+    dropped = dropped.select(*(F.col(c).alias(c) for c in dropped.columns))
+    return rows.join(dropped, _same_document(rows, dropped), "left_anti").select("row.*")

@@ -24,9 +24,16 @@ REACH = 16
 #: and lose up to two chunks where they join other text.
 SHORTEST = 100
 
+#: Numbers that stand for bytes in the second half of a chunk's 128-bit digest.
+_SECOND = mixed(np.arange(1001, 1257, dtype=np.uint64))
+
 _GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 
 
+#: Columns that hold a chunk's digest.
+DIGEST = ("digest", "digest_2")
+
+
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The 16-bit gear hash at each byte: hash = 2 * hash + gear[byte], which forgets after 16 bytes."""
     hashes = _GEAR[data]
@@ -52,8 +59,8 @@ def borders(data: np.ndarray) -> np.ndarray:
     return ends[(data[ends] & 0xC0) != 0x80]  # never inside a character
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(text number, first and last character, digest) of the chunks of all texts."""
+def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(text number, first and last character, two halves of a digest) of the chunks of all texts."""
     data, offsets = joined_bytes(texts)
     for first, last in chunks(offsets):
         own = offsets[first : last + 1] - offsets[first]
@@ -67,20 +74,21 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         characters = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])
         text = np.searchsorted(own, starts, "right") - 1
         origin = characters[own[text]]
-        yield text + first, characters[starts] - origin, characters[ends] - origin, span_hashes(part, starts, ends).view(np.int64)
+        digests = (span_hashes(part, starts, ends, numbers).view(np.int64) for numbers in (None, _SECOND))
+        yield text + first, characters[starts] - origin, characters[ends] - origin, *digests
 
 
 def _chunked(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column("doc_id"), batch.column("row")
-            for text, start, end, digest in text_chunks(batch.column("text")):
+            for text, start, end, *digest in text_chunks(batch.column("text")):
                 text = pa.array(text)
-                columns = [ids.take(text), rows.take(text), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "start", "end", "digest"])
+                columns = [ids.take(text), rows.take(text), pa.array(start, pa.int32()), pa.array(end, pa.int32()), *map(pa.array, digest)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "start", "end", *DIGEST])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text")
-    return rows.mapInArrow(run, "doc_id long, row long, start int, end int, digest long")
+    return rows.mapInArrow(run, "doc_id long, row long, start int, end int, digest long, digest_2 long")
 
 
 def repeated_passages(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
@@ -98,8 +106,8 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     copies of each other.
     """
     once = F.min("row") < F.max("row")
-    seen = _chunked(docs).groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"), once.alias("across"))
-    found = _chunked(docs).join(seen.where("across").drop("across"), "digest").drop("digest")
+    seen = _chunked(docs).groupBy(*DIGEST).agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"), once.alias("across"))
+    found = _chunked(docs).join(seen.where("across").drop("across"), list(DIGEST)).drop(*DIGEST)
     in_text = Window.partitionBy("row").orderBy("start")
     apart = F.col("start") != F.lag("end", 1, -1).over(in_text)
     other_holder = ~F.col("first").eqNullSafe(F.lag("first").over(in_text))

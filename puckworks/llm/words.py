@@ -69,11 +69,15 @@ def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, from one running sum over all bytes."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, numbers: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, from one running sum over all bytes.
+
+    Another table of 256 ``numbers``, which stand for the bytes, gives another hash.
+    """
     powers, inverse = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    values = data.astype(np.uint64) + np.uint64(1) if numbers is None else numbers[data]
+    np.cumsum(values * powers[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
