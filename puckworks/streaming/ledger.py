@@ -10,7 +10,7 @@ counted twice however often the job stops and restarts.
 
 Layout under the ledger root::
 
-    <root>/<output>/batch-<id>-<attempt>/   parquet data of one batch attempt
+    <root>/<output>/batch=<id>-<attempt>/   parquet data of one batch attempt
     <root>/commits/<id>-<attempt>/          JSON line: output name -> attempt folder
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +50,10 @@ class BatchLedger:
     def is_committed(self, batch_id: int) -> bool:
         return batch_id in self.commits()
 
-    def write(self, batch_id: int, name: str, df: DataFrame) -> dict:
+    def write(self, batch_id: int, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> dict:
         """Write one output of a batch attempt; returns its record for :meth:`commit`."""
-        path = f"{self.root}/{name}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        path = f"{self.root}/{name}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return {"path": path, "schema": json.loads(df.schema.json())}
 
     def commit(self, batch_id: int, outputs: dict[str, dict]) -> None:
@@ -67,7 +68,7 @@ class BatchLedger:
         paths = [o[name]["path"] for _, o in sorted(self.commits().items()) if name in o]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(*paths)
+        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
         return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
     def read_latest(self, name: str, schema: T.StructType) -> DataFrame:

@@ -10,7 +10,8 @@ repeats go to the quarantine with their reason.
 Within a batch the first line per key is a grouped ``min`` of the position,
 combined inside each task, and keys taken by earlier batches are removed by
 an anti-join against the committed key list, so a hot key never gathers its
-lines into one task. Results do not depend on how the stream is cut into
+lines into one task. That list is stored by season, and a batch reads it for
+the seasons of its own games only. Results do not depend on how the stream is cut into
 batches.
 
 With game and team dimensions given, each batch also refreshes the season
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +38,19 @@ c = F.col
 KEYS = list(models.STAT_LINE_KEYS)
 
 
+def season_text(game_id: Column) -> Column:
+    """The four digits a game id begins with, which name its season; ``none`` for any other id."""
+    digits = F.regexp_extract(game_id, r'^"?(\d{4})', 1)
+    return F.when(digits != "", digits).otherwise("none")
+
+
+def taken_keys(ledger: BatchLedger, arrived: DataFrame) -> DataFrame:
+    """Raw keys that earlier batches have taken, of the seasons that ``arrived`` touches."""
+    fields = [T.StructField(k, T.StringType()) for k in [*KEYS, "season"]]
+    seasons = [r[0] for r in arrived.select(season_text(c("game_id"))).distinct().collect()]  # four digits each
+    return ledger.read_all("taken_keys", T.StructType(fields)).where(c("season").isin(seasons)).select(*KEYS)
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
@@ -88,7 +102,6 @@ def ingest_stat_lines(
     """
     ledger = BatchLedger(spark, f"{root}/ledger")
     raw_cols = [f.name for f in schemas.RAW_GAME_SKATER_STATS.fields]
-    key_schema = T.StructType([T.StructField(k, T.StringType()) for k in KEYS])
     probe = models.convert_stat_line(
         models.src_game_skater_stats(spark.createDataFrame([], schemas.RAW_GAME_SKATER_STATS))
     )
@@ -108,7 +121,7 @@ def ingest_stat_lines(
         arrived.persist()
         try:
             firsts = arrived.groupBy(*KEYS).agg(F.min(order).alias(order))
-            taken_before = ledger.read_all("taken_keys", key_schema)
+            taken_before = taken_keys(ledger, arrived)
             new_firsts = firsts.join(taken_before, _null_safe_keys(firsts, taken_before, KEYS), "left_anti")
             taken = arrived.join(new_firsts.select(order, F.lit(True).alias("_taken")), order, "left")
             carried = taken.select(*raw_cols, order, "_taken", *[c(x).alias(f"_raw_{x}") for x in raw_cols])
@@ -124,7 +137,9 @@ def ingest_stat_lines(
             outputs = {
                 "kept": ledger.write(batch_id, "kept", kept.select(*cleaned_schema.fieldNames())),
                 "quarantine": ledger.write(batch_id, "quarantine", rejected),
-                "taken_keys": ledger.write(batch_id, "taken_keys", new_firsts.select(*KEYS)),
+                "taken_keys": ledger.write(
+                    batch_id, "taken_keys", new_firsts.select(*KEYS, season_text(c("game_id")).alias("season")), ["season"]
+                ),
             }
             if season_schema is not None:
                 outputs["season"] = _refresh_seasons(batch_id, outputs["kept"]["path"])

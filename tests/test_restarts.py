@@ -11,9 +11,10 @@ from puckworks.functions import parsing
 from puckworks.operators.distributions import kernel_density
 from puckworks.plans import incremental, models
 from puckworks.plans.warehouse import Warehouse
-from puckworks.sources.raw import RawTables
+from puckworks.sources.raw import RawTables, missing_to_null
 from puckworks.sources.store import TableStore
 from puckworks.streaming.ledger import BatchLedger
+from puckworks.streaming.stat_lines import ingest_stat_lines, taken_keys
 
 
 def rows(df):
@@ -97,3 +98,28 @@ def test_heights(spark, height, feet, inches):
 def test_equal_values_have_no_density(spark):
     df = spark.createDataFrame([("a", 0.17)] * 3 + [("b", 1.0), ("b", 2.0)], "g string, v double")
     assert {r["g"] for r in kernel_density(df, "g", "v", 5).collect()} == {"b"}
+
+
+def test_stat_line_stream_goes_on_after_a_restart(spark, sf0001, tmp_path):
+    raw = RawTables(spark, sf0001).exported("raw_game_skater_stats")
+    numbered = raw.withColumn("arrival", F.monotonically_increasing_id()).cache()
+    half, source = numbered.count() // 2, str(tmp_path / "lines")
+    early = numbered.orderBy("arrival").limit(half)
+    # The later part sends some of the earlier lines again.
+    later = numbered.join(early, "arrival", "left_anti").unionByName(early.limit(200).withColumn("arrival", F.col("arrival") + (1 << 50)))
+
+    def run(part):
+        part.coalesce(1).write.mode("append").parquet(source)
+        return ingest_stat_lines(spark, spark.readStream.schema(numbered.schema).parquet(source), str(tmp_path / "root"), "arrival")
+
+    run(early)
+    found = run(later)
+    keys = list(models.STAT_LINE_KEYS)
+    lines = missing_to_null(numbered)
+    firsts = lines.join(lines.groupBy(*keys).agg(F.min("arrival").alias("arrival")).select("arrival"), "arrival", "left_semi")
+    assert rows(found.cleaned()) == rows(models.cleaned_game_skater_stats(firsts.drop("arrival")))
+    assert found.cleaned().count() + found.quarantine().count() == numbered.count() + 200
+
+    one = numbered.where("game_id LIKE '2010%'").limit(1)
+    files = taken_keys(found.ledger, one)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season" in files and "2010" in files
