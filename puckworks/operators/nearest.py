@@ -113,7 +113,7 @@ def nearest_of_others(df: DataFrame, keys: Sequence[str], owner: str, point: str
     reach = F.coalesce("reach", F.lit(float("inf")))
     named = df.sparkSession.createDataFrame([(i, b[0], b[1]) for i, b in enumerate(boxes)], "cell int, node long, part long")
     visits = placed.join(limits, "row", "left").withColumn("cell", F.explode(reached("point", reach)))
-    visits = visits.withColumnsRenamed({"node": "home", "part": "home_part"}).join(F.broadcast(named), "cell")
+    visits = visits.withColumnsRenamed({"node": "home", "part": "home_part"}).join(named, "cell")
     visits = written(visits.where("node != home OR part != home_part").select("row", "owner", "point", "node", "part"))
     groups = visits.groupBy("node", "part").agg(F.ceil(F.count("*") / VISITORS).alias("groups"))
     visitors = visits.join(groups, ["node", "part"]).withColumn("group", F.pmod(F.xxhash64("row"), "groups"))

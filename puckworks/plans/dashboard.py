@@ -33,7 +33,7 @@ def _ids(df: DataFrame, column: str, ids: int | DataFrame) -> DataFrame:
     """Rows whose ``column`` equals one id or any id of a one-column DataFrame."""
     if isinstance(ids, DataFrame):
         keys = ids.select(c(ids.columns[0]).alias(column)).distinct()
-        return df.join(F.broadcast(keys), column, "left_semi")
+        return df.join(keys, column, "left_semi")
     return df.where(c(column) == F.lit(ids))
 
 
@@ -435,7 +435,7 @@ def player_pictures(wh: Warehouse, player_id: int | DataFrame) -> DataFrame:
     pics = wh.player_pics
     if isinstance(player_id, DataFrame):
         wanted = player_id.select(c(player_id.columns[0]).cast("string").alias("player_id"))
-        rows = pics.join(F.broadcast(wanted.distinct()), "player_id", "left_semi")
+        rows = pics.join(wanted.distinct(), "player_id", "left_semi")
     else:
         rows = pics.where(c("player_id") == F.lit(str(player_id)))
     return rows.select(c("player_id").cast("bigint").alias("player_id"), "headshot", "heroimage")

@@ -188,7 +188,10 @@ def cleaned_player_info(raw_players: DataFrame) -> DataFrame:
 
 
 def cleaned_team_info(raw_teams: DataFrame) -> DataFrame:
-    """Typed, renamed team list ordered by team id; not deduplicated."""
+    """Typed, renamed team list ordered by team id; not deduplicated.
+
+    The few teams make up one partition, so a stored copy is one file, in order.
+    """
     src = src_team_info(raw_teams)
     return src.select(
         c("team_id").cast("bigint").alias("team_id"),
@@ -197,7 +200,7 @@ def cleaned_team_info(raw_teams: DataFrame) -> DataFrame:
         "team_nickname",
         "team_abbreviation",
         "team_api_link",
-    ).orderBy("team_id")
+    ).orderBy("team_id").coalesce(1)
 
 
 # ---------------------------------------------------------------- dimensions

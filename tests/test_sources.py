@@ -204,3 +204,9 @@ def test_stored_raw_tables_and_lookups(spark, odd_dir):
         "state": given.exported("state_mapping").count(),
         "team_logo": given.exported("team_logos").count(),
     }
+
+
+def test_stored_teams_are_one_file_in_order(spark, odd_dir):
+    stored = jobs.cleaned_team_info(spark, odd_dir)
+    ids = [r["team_id"] for r in stored.collect()]
+    assert len(stored.inputFiles()) == 1 and ids == sorted(ids)
