@@ -12,6 +12,8 @@ reducer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +54,28 @@ def best_per_key(df: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
     return keep_one_per_key(df, keys, [F.col(metric).isNull(), F.col(metric)], largest=True)
 
 
+def split_by_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` stand in no other row, and the rest (NULLs are equal to each other).
+
+    Repeated keys are found by counting, which hashes the key columns alone.
+    While they are few, Spark broadcasts them and no full row is shuffled.
+    """
+    names = {k: f"_repeated_{k}" for k in keys}
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    repeated = counts.select(*[F.col(k).alias(name) for k, name in names.items()])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(name)) for k, name in names.items()])
+    return df.join(repeated, same, "left_anti"), df.join(repeated, same, "left_semi")
+
+
+def drop_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of :func:`keep_one_per_key`, for tables in which most keys stand in one row.
+
+    Only rows of repeated keys are compared; all others pass as they are.
+    """
+    single, repeated = split_by_repeats(df, keys)
+    return single.unionByName(keep_one_per_key(repeated, keys))
+
+
 def chosen_row_ids(
     df: DataFrame,
     keys: Sequence[str],

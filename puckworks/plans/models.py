@@ -152,7 +152,7 @@ STAT_LINE_KEYS = ("game_id", "player_id", "team_id")
 
 def deduplicated_stat_lines(raw_stats: DataFrame) -> DataFrame:
     """One raw line per raw text key (game, player, team); NULL keys group together."""
-    return dedup.keep_one_per_key(raw_stats, list(STAT_LINE_KEYS))
+    return dedup.drop_repeats(raw_stats, list(STAT_LINE_KEYS))
 
 
 def cleaned_game_skater_stats(raw_stats: DataFrame) -> DataFrame:

@@ -99,15 +99,15 @@ def quarantine_stat_lines(raw_stats: DataFrame) -> DataFrame:
     A line that is not the one kept for its raw key is a ``duplicate``; a
     kept line that fails a validity rule gets the first failing rule's name
     (rules in the order of :func:`~puckworks.operators.filters.stat_line_rules`).
-    Kept lines are found by a row id: only a one-row-per-key id list is
-    shuffled against the lines, so a key with many copies is never gathered
-    into one task. Output columns are the raw columns plus ``reason``.
+    Lines whose key stands in no other line only need the rules. Among the
+    others the kept ones are found by a row id: a list of one id per key is
+    joined with the lines, so a key with many copies is never gathered into
+    one task. Output columns are the raw columns plus ``reason``.
     """
-    rid = "_row_id"
-    raw_cols = list(raw_stats.columns)
-    lines = raw_stats.withColumn(rid, F.monotonically_increasing_id())
-    kept = dedup.chosen_row_ids(lines, list(models.STAT_LINE_KEYS), rid).withColumn("_kept", F.lit(True))
-    tagged = lines.join(kept, rid, "left")
+    rid, keys, raw_cols = "_row_id", list(models.STAT_LINE_KEYS), list(raw_stats.columns)
+    single, repeated = dedup.split_by_repeats(raw_stats.withColumn(rid, F.monotonically_increasing_id()), keys)
+    kept = dedup.chosen_row_ids(repeated, keys, rid).withColumn("_kept", F.lit(True))
+    tagged = single.withColumn("_kept", F.lit(True)).unionByName(repeated.join(kept, rid, "left"))
     carried = tagged.select(*raw_cols, *[c(x).alias(f"_raw_{x}") for x in raw_cols], "_kept")
     converted = models.convert_stat_line(
         models.src_game_skater_stats(carried), keep=[*[f"_raw_{x}" for x in raw_cols], "_kept"]

@@ -10,7 +10,7 @@ them.
 Layout under the store root::
 
     <root>/<table>/versions/<version>/   parquet data (optionally partitioned)
-    <root>/<table>/commits/<version>/    one JSON line: the version and the table's schema
+    <root>/<table>/commits/<version>/    one JSON line: the version, the table's schema and partition columns
 
 Reads always use the recorded schema, so an empty table (which has no data
 files to infer a schema from) reads back with its columns, and partition
@@ -45,7 +45,7 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commit(self, name: str) -> tuple[str, T.StructType] | None:
+    def _record(self, name: str) -> dict | None:
         try:
             commits = self.spark.read.text(f"{self._table_dir(name)}/commits/*")
         except AnalysisException:
@@ -53,16 +53,19 @@ class TableStore:
         row = commits.agg(F.max("value").alias("v")).first()
         if row is None or row["v"] is None:
             return None
-        record = json.loads(row["v"].split("\t", 1)[1])
-        return record["version"], T.StructType.fromJson(record["schema"])
+        return json.loads(row["v"].split("\t", 1)[1])
 
     def current_version(self, name: str) -> str | None:
         """Newest committed version of a table, or None if it was never stored."""
-        commit = self._commit(name)
-        return commit[0] if commit else None
+        record = self._record(name)
+        return record["version"] if record else None
+
+    def partitioning(self, name: str) -> list[str]:
+        """Columns whose values split the current version of a table into folders."""
+        return (self._record(name) or {}).get("partition_by", [])
 
     def exists(self, name: str) -> bool:
-        return self._commit(name) is not None
+        return self._record(name) is not None
 
     def path(self, name: str) -> str:
         version = self.current_version(name)
@@ -75,10 +78,10 @@ class TableStore:
         return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
     def read(self, name: str) -> DataFrame:
-        commit = self._commit(name)
-        if commit is None:
+        record = self._record(name)
+        if record is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self._read_version(name, *commit)
+        return self._read_version(name, record["version"], T.StructType.fromJson(record["schema"]))
 
     def replace(
         self,
@@ -98,13 +101,15 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        record = json.dumps({"version": version, "schema": json.loads(df.schema.json())})
+        record = json.dumps(
+            {"version": version, "schema": json.loads(df.schema.json()), "partition_by": list(partition_by or ())}
+        )
         # The version leads the line, so the newest commit sorts last.
         marker = self.spark.createDataFrame([(f"{version}\t{record}",)], "value string").coalesce(1)
         marker.write.mode("errorifexists").text(f"{self._table_dir(name)}/commits/{version}")
         return self._read_version(name, version, df.schema)
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
+    def replace_partitions(self, df: DataFrame, name: str) -> DataFrame:
         """Replace those partitions of the current version in which ``df`` has rows; return the table.
 
         Files of all other partitions stay as they are. Spark swaps the new
@@ -112,7 +117,9 @@ class TableStore:
         ``df`` must be something that can be made again if a stop comes in
         between, and must not read the table itself.
         """
-        stored = self.read(name)
+        stored, partition_by = self.read(name), self.partitioning(name)
+        if not partition_by:
+            raise ValueError(f"table {name!r} is stored without partitions")
         writer = df.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.read(name)

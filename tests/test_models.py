@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from puckworks import schemas
-from puckworks.operators import aggregate, checks, distributions, scoring
+from puckworks.operators import aggregate, checks, dedup, distributions, scoring
 from puckworks.operators.filters import CohortFilter
 from puckworks.plans import dashboard, models, reports
 from puckworks.plans.warehouse import Warehouse
@@ -78,6 +78,17 @@ def test_validity_boundaries(spark):
     assert kept == [1, 2, 6, 8, 11]
 
 
+def test_repeats_among_single_rows(spark):
+    lines = [("1", None, 5, "a"), ("1", None, 3, "b"), ("1", None, 3, "b"), (None, None, 2, None), ("2", "x", None, "c"),
+             (None, None, None, "d"), ("2", "y", 1, "e"), ("3", "x", 7, "f"), ("3", "x", 7, "f")]
+    table = spark.createDataFrame(lines, "k string, l string, v int, w string")
+    for parts in (1, 5):
+        kept = dedup.drop_repeats(table.repartition(parts), ["k", "l"])
+        assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+            [("1", None, 3, "b"), (None, None, None, "d"), ("2", "x", None, "c"), ("2", "y", 1, "e"), ("3", "x", 7, "f")], key=repr)
+    assert dedup.drop_repeats(table.limit(0), ["k", "l"]).count() == 0
+
+
 def test_quarantine_reasons_and_count_law(spark, odd_dir):
     rows = [stat_line(game="1"), stat_line(game="1"), stat_line(game="2", toi=4000),
             stat_line(game="3", face_off_taken=43), stat_line(game="4", goals=0, short_handed_goals=1)]

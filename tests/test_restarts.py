@@ -35,6 +35,37 @@ def test_merge_of_games_without_id_equals_full_build(spark, odd_dir):
     assert rows(incremental.merge_game_records(merged, later)) == rows(merged)
 
 
+def test_merge_writes_only_the_seasons_it_touches(spark, odd_dir, tmp_path):
+    raw = RawTables(spark, odd_dir).raw("raw_game")
+    store, full = TableStore(spark, str(tmp_path)), models.cleaned_game(raw)
+    store.replace(full, "cleaned_game", ["season_start"])
+    before = file_times(store, "cleaned_game")
+    moved = full.where("game_id IS NOT NULL AND season_start IS NOT NULL AND game_datetime_utc IS NOT NULL").first()
+    own = raw.where(F.col("game_id") == moved["game_id"])
+    # Made up for the test: a later record puts one game into another season.
+    season = moved["season_start"] + 1
+    later = own.withColumns({
+        "season": F.lit(f"{season}{season + 1}"),
+        "date_time_gmt": F.lit("2090-01-01 00:00:00").cast("timestamp_ntz"),
+    })
+    merged = incremental.upsert_games(store, later)
+    assert rows(merged) == rows(models.cleaned_game(raw.unionByName(later)))
+    after = file_times(store, "cleaned_game")
+    changed = {p.parent.name for p in before.keys() ^ after.keys()}
+    assert changed == {f"season_start={season - 1}", f"season_start={season}"}
+
+
+def test_merge_into_a_table_without_partitions(spark, odd_dir, tmp_path):
+    raw = RawTables(spark, odd_dir).raw("raw_game")
+    first, later = halves(raw)
+    store = TableStore(spark, str(tmp_path))
+    store.replace(models.cleaned_game(first), "cleaned_game")
+    with pytest.raises(ValueError):
+        store.replace_partitions(models.cleaned_game(later), "cleaned_game")
+    assert rows(incremental.upsert_games(store, later)) == rows(models.cleaned_game(raw))
+    assert store.partitioning("cleaned_game") == ["season_start"]
+
+
 def test_refresh_of_lines_without_season_equals_full_build(spark, odd_dir, tmp_path):
     raw = RawTables(spark, odd_dir).raw("raw_game_skater_stats")
     first, later = halves(raw)
