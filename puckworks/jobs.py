@@ -283,6 +283,10 @@ def team_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return teams.team_ratings(_wh(spark, source_dir))
 
 
+def game_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return teams.game_forecast(_wh(spark, source_dir))
+
+
 def score_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     return teams.score_mismatches(_wh(spark, source_dir))
 
@@ -295,6 +299,10 @@ def teammate_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return skaters.teammate_impact(_wh(spark, source_dir))
 
 
+def skater_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return skaters.skater_ratings(_wh(spark, source_dir))
+
+
 def age_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return skaters.age_curve(_wh(spark, source_dir))
 

@@ -257,3 +257,90 @@ def test_similar_seasons_equal_all_pairs(spark, sf001):
     assert len(found) == len(cohort)
     for key, want in zip(cohort[skaters.SEASON_KEYS].itertuples(index=False), nearest_distances(scaled, cohort["player_id"].to_numpy(), 5)):
         assert found[tuple(key)] == pytest.approx(want, abs=1e-9)
+
+
+# ------------------------------------------------------------ forecasts of games and ratings of skaters
+
+
+def played_seasons(order, changed_from=None, seasons=(2008, 2009, 2010), teams_in=12, seed=5):
+    """Games of made-up seasons. In a fixed order of teams the smaller id wins; otherwise the home team wins 55% of games."""
+    rng, found = random.Random(seed), []
+    for season in seasons:
+        for i in range(300):
+            home, away = rng.sample(range(1, teams_in + 1), 2)
+            won = home < away if order else rng.random() < 0.55
+            day = i // 3
+            if season == seasons[-1] and changed_from is not None and day >= changed_from:
+                won = not won
+            found.append(game(len(found), home, away, (2, 1) if won else (1, 2), "home" if won else "away", season=season, day=day))
+    return found
+
+
+def forecasts(spark, games):
+    return {r["game_id"]: r for r in teams.game_forecast(GivenTables(spark, cleaned_game=spark.createDataFrame(games, GAMES))).collect()}
+
+
+def squared_error(found):
+    return np.mean([(r["home_win_probability"] - r["home_won"]) ** 2 for r in found.values() if r["home_won"] is not None])
+
+
+def test_forecasts_of_games_learn_who_is_stronger_and_no_more(spark):
+    ordered = forecasts(spark, played_seasons(order=True))
+    assert len(ordered) == 300 and squared_error(ordered) < 0.05
+    games = played_seasons(order=False)
+    share = np.mean([g[8] == "home" for g in games if g[1] < 2010])
+    plain = np.mean([(share - (g[8] == "home")) ** 2 for g in games if g[1] == 2010])
+    assert squared_error(forecasts(spark, games)) < plain + 0.01
+
+
+def test_forecasts_of_games_do_not_look_ahead(spark):
+    before, after = (forecasts(spark, played_seasons(True, changed_from=day)) for day in (None, 50))
+    early = [g[0] for g in played_seasons(True) if g[1] == 2010 and g[3] <= dt.datetime(2010, 10, 1) + dt.timedelta(days=50)]
+    assert len(early) > 100
+    assert [after[i]["home_win_probability"] for i in early] == pytest.approx([before[i]["home_win_probability"] for i in early], abs=1e-12)
+    assert any(abs(after[i]["home_win_probability"] - before[i]["home_win_probability"]) > 0.01 for i in before)
+
+
+def test_forecasts_without_earlier_games_or_a_decision(spark):
+    games = [game(1, 1, 2), game(2, 2, 1, (1, 1), None, None), game(3, 1, None), game(4, 1, 1), game(5, 1, 2, game_type="P")]
+    assert {i: (r["home_win_probability"], r["home_won"]) for i, r in forecasts(spark, games).items()} == {1: (0.5, 1), 2: (0.5, None)}
+    assert forecasts(spark, games[2:]) == {}
+
+
+def rated(spark, games, lines, **options):
+    wh = GivenTables(spark, cleaned_game=spark.createDataFrame(games, GAMES), fct_player_game_stats=spark.createDataFrame(lines, LINES))
+    return {(r["season_start"], r["player_id"]): r for r in skaters.skater_ratings(wh, **options).collect()}
+
+
+def test_ratings_of_skaters_equal_a_direct_solution(spark):
+    rng, games, lines = random.Random(9), [], []
+    for i in range(120):
+        season, (home, away) = 2010 + i % 2, rng.sample(range(1, 5), 2)
+        games.append(game(i, home, away, (rng.randrange(7), rng.randrange(7)), season=season))
+        if i % 10:  # some games have no lines
+            lines += [(i, 10 * team + p, team, 0, 0, rng.randrange(300, 2000)) for team in (home, away) for p in rng.sample(range(9), 6)]
+    lines += lines[:5]  # repeated lines add up
+    lines += [(1, None, games[1][4], 0, 0, 900), (1, 77, 99, 0, 0, 900)]  # no player; a team that didn't play
+    extra = [game(500, 1, 1), game(501, 1, 2, (None, 2)), game(502, 1, 2, game_type="P")]
+    found = rated(spark, games + extra, lines + [(502, 11, 1, 0, 0, 900)], penalty=5.0)
+    for season in (2010, 2011):
+        own = [g for g in games if g[1] == season]
+        place, sides = {g[0]: i for i, g in enumerate(own)}, {g[0]: {g[4]: 1, g[5]: -1} for g in own}
+        valid = [x for x in lines if x[0] in place and x[1] is not None and x[2] in sides[x[0]]]
+        players = sorted({x[1] for x in valid})
+        hours = np.zeros((len(own), len(players)))
+        for x in valid:
+            hours[place[x[0]], players.index(x[1])] += sides[x[0]][x[2]] * x[5] / 3600
+        margin = np.array([g[6] - g[7] for g in own], float)
+        centred = hours - hours.mean(axis=0)
+        want = np.linalg.solve(centred.T @ centred + 5 * np.eye(len(players)), centred.T @ (margin - margin.mean()))
+        assert [k[1] for k in sorted(found) if k[0] == season] == players
+        assert [found[season, p]["rating"] for p in players] == pytest.approx(want, abs=1e-5)
+        assert [found[season, p]["hours"] for p in players] == pytest.approx(np.abs(hours).sum(axis=0))
+        assert [found[season, p]["games"] for p in players] == (hours != 0).sum(axis=0).tolist()
+    higher = rated(spark, [(*g[:6], g[6] + 1, *g[7:]) for g in games], lines, penalty=5.0)
+    assert {k: r["rating"] for k, r in higher.items()} == pytest.approx({k: r["rating"] for k, r in found.items()}, abs=1e-5)
+
+
+def test_no_lines_give_no_ratings(spark):
+    assert rated(spark, [game(1, 1, 2)], []) == {}
