@@ -89,6 +89,23 @@ def test_repeats_among_single_rows(spark):
     assert dedup.drop_repeats(table.limit(0), ["k", "l"]).count() == 0
 
 
+def test_only_rows_of_repeated_keys_are_shuffled(spark):
+    table = spark.range(20_000).select(F.when(F.col("id") < 300, F.col("id") % 100).otherwise(F.col("id")).cast("string").alias("k"), "id")
+    single, rest = dedup.split_by_repeats(table, ["k"])
+    assert single.count() + rest.count() == 20_000
+    assert single.groupBy("k").count().where("count > 1").isEmpty() and single.join(rest, "k").isEmpty()
+    assert 300 <= rest.count() < 350
+    assert dedup.drop_repeats(table, ["k"]).agg(F.count("*"), F.sum("id")).first() == (19_800, sum(range(100)) + sum(range(300, 20_000)))
+    # However many keys repeat, single rows are not sorted or dealt out.
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1")
+    try:
+        single.collect()
+        plan = single._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastNestedLoopJoin" in plan and "SortMergeJoin" not in plan.split("BroadcastExchange")[0]
+
+
 def test_quarantine_reasons_and_count_law(spark, odd_dir):
     rows = [stat_line(game="1"), stat_line(game="1"), stat_line(game="2", toi=4000),
             stat_line(game="3", face_off_taken=43), stat_line(game="4", goals=0, short_handed_goals=1)]
