@@ -173,6 +173,14 @@ def test_teammates_equal_a_count_by_hand(spark):
     assert {tuple(r)[:4]: tuple(r)[4:] for r in found} == {k: pytest.approx(v) for k, v in want.items()}
 
 
+def test_pairs_of_teammates_are_not_shuffled(spark):
+    games = spark.createDataFrame([(1, 2010)], "game_id long, season_start long")
+    found = skaters.teammate_impact(GivenTables(spark, dim_game=games, fct_player_game_stats=spark.createDataFrame([(1, p, 1, 0, 1, 60) for p in range(3)], LINES)))
+    assert found.count() == 6
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "teammate_id" in line]
+
+
 # ------------------------------------------------------------ seasons of skaters
 
 
