@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
+from puckworks import schemas
 from puckworks.functions import labels, parsing
 from puckworks.functions.keys import surrogate_key
 from puckworks.functions.rates import Rate, div_half_up, guarded_percentage, with_rates
+from puckworks.plans import models
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -117,3 +120,25 @@ def test_rates_match_brute_force(spark):
         minutes = half_up(Fraction(row["s"], 60), 6)
         expected = half_up(half_up(Fraction(row["n"] * 60) / minutes, 6), 2)
         assert row["r"] == float(expected), (row["n"], row["s"])
+
+
+def test_rates_half_way_between_two_places(spark):
+    # 0.125, 1.125 and 0.0625 per minute.
+    df = spark.createDataFrame([(1, 480), (9, 480), (-1, 480), (1, 960), (125, 60_000)], "n long, s long")
+    out = with_rates(df, [Rate("two", F.col("n"), "s", 2), Rate("three", F.col("n"), "s", 3)]).collect()
+    assert [r["two"] for r in out] == [0.13, 1.13, -0.13, 0.06, 0.13]
+    assert [r["three"] for r in out] == [0.125, 1.125, -0.125, 0.063, 0.125]
+
+
+def test_generated_code_of_facts_can_be_compiled(spark, capsys):
+    # The JVM never compiles methods above 8,000 bytes, which makes every row some ten times slower.
+    raw = spark.createDataFrame([], schemas.RAW_GAME_SKATER_STATS)
+    cleaned = models.convert_stat_line(models.src_game_skater_stats(raw)).schema
+    lines = spark.createDataFrame([tuple(None for _ in cleaned)], cleaned)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans have no code before they run
+    try:
+        models.fct_player_game_stats(lines, spark.range(5).select(F.col("id").alias("team_id"))).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000
