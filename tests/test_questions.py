@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from puckworks.plans import dashboard, quality, reports
 from puckworks.plans.warehouse import built_warehouse
@@ -128,6 +129,17 @@ def test_quality_report_reads_each_table_at_most_twice(spark, sf0001):
     assert 1 <= sum(key in line for line in plan.splitlines() if "Relation" in line) <= 2
 
 
+def test_unique_keys_are_not_dealt_out_whole(spark):
+    # A table in which nearly every key stands in one row.
+    ids = F.concat(F.lit("a long key that hardly ever repeats "), F.greatest("id", F.lit(3)))
+    facts = spark.range(20_000).select(ids.alias("skater_game_fact_id"))
+    declared = tuple(chk for chk in quality.DECLARED_CHECKS if chk.name == "unique:fct_player_game_stats.skater_game_fact_id")
+    found = quality.check_failures(GivenTables(fct_player_game_stats=facts), declared)
+    assert [r["failures"] for r in found.collect()] == [1]
+    # Whole keys are compared only if their hash repeats.
+    assert "_repeat_bits" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_quality_report_finds_what_is_planted(faulty):
     report = quality.quality_report(faulty).collect()
     assert len(report) == len(quality.DECLARED_CHECKS) == 50
