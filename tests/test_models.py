@@ -127,6 +127,16 @@ def season_rows(spark, lines):
     return models.agg_player_season_stats(facts, games, teams)
 
 
+def test_games_are_counted_before_the_shuffle(spark):
+    # Ids 7 and "7" are the same game, in two lines.
+    lines = [stat_line(game=g, goals=1) for g in ("7", '"7"', "8")] + [stat_line(game="9", player=None)]
+    table = season_rows(spark, lines)
+    assert {r["player_id"]: (r["games_played"], r["total_goals"]) for r in table.collect()} == {10: (2, 3), None: (1, 0)}
+    totals = aggregate.season_totals(spark.createDataFrame([], "season_start long, " + ", ".join(f"{x} long" for x in models.FACT_COLUMNS)))
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_all_null_hits_sum_null_rate_zero(spark):
     rows = season_rows(spark, [stat_line(game=str(g), hits="NA") for g in range(1, 4)]).collect()
     assert rows[0]["total_hits"] is None and rows[0]["hits_per_60minute"] == 0.0
