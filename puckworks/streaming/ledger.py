@@ -63,9 +63,13 @@ class BatchLedger:
         marker.write.mode("errorifexists").text(f"{self.root}/commits/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
         self.commits()[batch_id] = outputs
 
-    def read_all(self, name: str, schema: T.StructType) -> DataFrame:
-        """Union of an output over every committed batch (empty when none)."""
-        paths = [o[name]["path"] for _, o in sorted(self.commits().items()) if name in o]
+    def newest(self, name: str) -> int:
+        """The newest committed batch that wrote an output, or -1."""
+        return max((batch for batch, outputs in self.commits().items() if name in outputs), default=-1)
+
+    def read_all(self, name: str, schema: T.StructType, after: int = -1) -> DataFrame:
+        """Union of an output over every committed batch later than ``after`` (empty when none)."""
+        paths = [o[name]["path"] for batch, o in sorted(self.commits().items()) if name in o and batch > after]
         if not paths:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)

@@ -7,16 +7,19 @@ one, is a repeat. A taken line is converted and checked by the ten validity
 rules: passing lines are appended to the cleaned table, failing lines and
 repeats go to the quarantine with their reason.
 
-Within a batch the first line per key is a grouped ``min`` of the position,
-combined inside each task, and keys taken by earlier batches are removed by
-an anti-join against the committed key list, so a hot key never gathers its
-lines into one task. That list is stored by season, and a batch reads it for
-the seasons of its own games only. Results do not depend on how the stream is cut into
-batches.
+Most keys stand in one line. Hashes tell which lines may share theirs with
+another line of the batch or one taken before; only these are compared and
+shuffled, all others pass as they are. The first line per key is a grouped
+``min`` of the position, combined inside each task, so a hot key never gathers
+its lines into one task. The list of taken keys is stored by season, and a
+batch reads it for the seasons of its own games only. Results do not depend on
+how the stream is cut into batches.
 
 With game and team dimensions given, each batch also refreshes the season
-table for the seasons its kept lines touch, recomputed from all kept lines
-of those seasons, so totals are never double counted on a replay.
+table. Its own lines are summed up and added to the sums of earlier batches,
+which are committed together with the lines they count, so totals are never
+double counted on a replay and no line is read again. Lines whose game isn't
+known yet are summed up by game, and join their season once it is.
 """
 
 from __future__ import annotations
@@ -28,9 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from puckworks import schemas
+from puckworks.operators import aggregate
+from puckworks.operators.dedup import split_by_repeats
 from puckworks.operators.filters import first_failed_rule, passes_all, stat_line_rules
 from puckworks.plans import models
-from puckworks.plans.incremental import matching, with_season
+from puckworks.session import written
 from puckworks.sources.raw import missing_to_null
 from puckworks.streaming.ledger import BatchLedger, run_available
 
@@ -51,8 +56,13 @@ def taken_keys(ledger: BatchLedger, arrived: DataFrame) -> DataFrame:
     return ledger.read_all("taken_keys", T.StructType(fields)).where(c("season").isin(seasons)).select(*KEYS)
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    return [left[k].eqNullSafe(right[k]) for k in keys]
+def repeated_lines(arrived: DataFrame, taken_before: DataFrame, order: str) -> DataFrame:
+    """Positions of the lines whose key is taken, by an earlier line of ``arrived`` or in ``taken_before``."""
+    before = taken_before.select(*KEYS, F.lit(None).cast("long").alias(order), F.lit(True).alias("_before"))
+    own = arrived.select(*KEYS, order, F.lit(False).alias("_before"))
+    _, shared = split_by_repeats(before.unionByName(own), KEYS)
+    firsts = shared.groupBy(*KEYS).agg(F.min(order).alias(order), F.max("_before").alias("_before")).where(~c("_before"))
+    return shared.where(~c("_before")).select(order).join(firsts.select(order), order, "left_anti")
 
 
 @dataclass
@@ -79,9 +89,34 @@ class StatLineStream:
         return self.ledger.read_latest("season", self.season_schema)
 
 
-def _season_rows(kept_lines: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
-    facts = models.fct_player_game_stats(kept_lines, teams)
-    return models.agg_player_season_stats(facts, games, teams)
+# Sums of lines by season, or by game as long as the game is unknown.
+SUM_KEYS = [*aggregate.SEASON_KEYS, "unknown_game"]
+
+
+def _with_game(rows: DataFrame, games: DataFrame, game: str) -> DataFrame:
+    """``rows`` with ``season_start`` of their game, or its id as ``unknown_game``."""
+    known = games.select(c("game_id").alias("_game"), "season_start", F.lit(True).alias("_known"))
+    found = rows.join(known, c(game) == c("_game"), "left")
+    return found.withColumn("unknown_game", F.when(c("_known").isNull(), c(game))).drop("_game", "_known")
+
+
+def line_sums(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """Sums of cleaned lines by :data:`SUM_KEYS`."""
+    facts = models.stat_line_facts(lines).where(c("game_id").isNotNull())
+    return aggregate.season_sums(_with_game(facts, games, "game_id"), SUM_KEYS)
+
+
+def added_sums(sums: DataFrame, more: DataFrame, games: DataFrame) -> DataFrame:
+    """``sums`` and ``more`` together; those of games that have become known join their season."""
+    late = _with_game(sums.where(c("unknown_game").isNotNull()).drop("season_start").withColumnRenamed("unknown_game", "_late"), games, "_late")
+    parts = sums.where(c("unknown_game").isNull()).unionByName(late.drop("_late")).unionByName(more)
+    return aggregate.merged_sums(parts, SUM_KEYS)
+
+
+def season_rows(sums: DataFrame, teams: DataFrame) -> DataFrame:
+    """The season table of known games and teams."""
+    known = sums.where(c("unknown_game").isNull()).join(teams.select("team_id"), "team_id")
+    return aggregate.season_rates(aggregate.games_counted(known))
 
 
 def ingest_stat_lines(
@@ -111,7 +146,10 @@ def ingest_stat_lines(
     )
     season_schema = None
     if games is not None and teams is not None:
-        season_schema = _season_rows(spark.createDataFrame([], probe.schema), games, teams).schema
+        # Every batch reads them.
+        games, teams = written(games.select("game_id", "season_start")), written(teams.select("team_id"))
+        sums_schema = line_sums(probe, games).schema
+        season_schema = season_rows(line_sums(probe, games), teams).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
@@ -119,18 +157,17 @@ def ingest_stat_lines(
         arrived = missing_to_null(batch.select(*raw_cols, c(order).cast("long").alias(order)))
         # The batch is read by several outputs; keep it in executor memory for this batch only.
         arrived.persist()
+        repeats = repeated_lines(arrived, taken_keys(ledger, arrived), order).withColumn("_repeat", F.lit(True)).persist()
         try:
-            firsts = arrived.groupBy(*KEYS).agg(F.min(order).alias(order))
-            taken_before = taken_keys(ledger, arrived)
-            new_firsts = firsts.join(taken_before, _null_safe_keys(firsts, taken_before, KEYS), "left_anti")
-            taken = arrived.join(new_firsts.select(order, F.lit(True).alias("_taken")), order, "left")
-            carried = taken.select(*raw_cols, order, "_taken", *[c(x).alias(f"_raw_{x}") for x in raw_cols])
+            repeats.count()  # Spark knows their size from here on, and can spare the lines a shuffle.
+            marked = arrived.join(repeats, order, "left")
+            carried = marked.select(*raw_cols, order, "_repeat", *[c(x).alias(f"_raw_{x}") for x in raw_cols])
             converted = models.convert_stat_line(
-                models.src_game_skater_stats(carried), keep=[order, "_taken", *[f"_raw_{x}" for x in raw_cols]]
+                models.src_game_skater_stats(carried), keep=[order, "_repeat", *[f"_raw_{x}" for x in raw_cols]]
             )
             rules = stat_line_rules()
-            kept = converted.where(c("_taken").isNotNull() & passes_all(rules))
-            reason = F.when(c("_taken").isNull(), F.lit("duplicate")).otherwise(first_failed_rule(rules))
+            kept = converted.where(c("_repeat").isNull() & passes_all(rules))
+            reason = F.when(c("_repeat").isNotNull(), F.lit("duplicate")).otherwise(first_failed_rule(rules))
             rejected = converted.select(*[c(f"_raw_{x}").alias(x) for x in raw_cols], reason.alias("reason")).where(
                 c("reason").isNotNull()
             )
@@ -138,25 +175,27 @@ def ingest_stat_lines(
                 "kept": ledger.write(batch_id, "kept", kept.select(*cleaned_schema.fieldNames())),
                 "quarantine": ledger.write(batch_id, "quarantine", rejected),
                 "taken_keys": ledger.write(
-                    batch_id, "taken_keys", new_firsts.select(*KEYS, season_text(c("game_id")).alias("season")), ["season"]
+                    batch_id,
+                    "taken_keys",
+                    marked.where(c("_repeat").isNull()).select(*KEYS, season_text(c("game_id")).alias("season")),
+                    ["season"],
                 ),
             }
             if season_schema is not None:
-                outputs["season"] = _refresh_seasons(batch_id, outputs["kept"]["path"])
+                outputs |= _refresh_seasons(batch_id, outputs["kept"]["path"])
             ledger.commit(batch_id, outputs)
         finally:
+            repeats.unpersist()
             arrived.unpersist()
 
     def _refresh_seasons(batch_id: int, batch_kept_path: str) -> dict:
-        batch_kept = spark.read.schema(cleaned_schema).parquet(batch_kept_path)
-        touched = with_season(batch_kept, games)
-        all_kept = ledger.read_all("kept", cleaned_schema).unionByName(batch_kept).drop(order)
-        lines_of_seasons = matching(with_season(all_kept, games), touched, "season_start", "left_semi").drop("season_start")
-        recomputed = _season_rows(lines_of_seasons, games, teams)
-        stored = ledger.read_latest("season", season_schema)
-        kept = matching(stored, touched, "season_start", "left_anti").select(*season_schema.fieldNames())
-        current = kept.unionByName(recomputed.select(*season_schema.fieldNames()))
-        return ledger.write(batch_id, "season", current)
+        # Batches that ran without dimensions have left their lines to be counted.
+        uncounted = ledger.read_all("kept", cleaned_schema, after=ledger.newest("season_sums"))
+        new = spark.read.schema(cleaned_schema).parquet(batch_kept_path).unionByName(uncounted)
+        sums = added_sums(ledger.read_latest("season_sums", sums_schema), line_sums(new, games), games)
+        stored = ledger.write(batch_id, "season_sums", sums)
+        current = season_rows(spark.read.schema(sums_schema).parquet(stored["path"]), teams)
+        return {"season_sums": stored, "season": ledger.write(batch_id, "season", current)}
 
     run_available(lines, process, f"{root}/checkpoint")
     return StatLineStream(spark, ledger, order, cleaned_schema, quarantine_schema, season_schema)

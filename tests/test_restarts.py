@@ -154,3 +154,28 @@ def test_stat_line_stream_goes_on_after_a_restart(spark, sf0001, tmp_path):
     one = numbered.where("game_id LIKE '2010%'").limit(1)
     files = taken_keys(found.ledger, one)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in files and "2010" in files
+
+
+def test_season_totals_go_on_without_the_lines_counted_before(spark, sf0001, tmp_path):
+    numbered = RawTables(spark, sf0001).exported("raw_game_skater_stats").withColumn("arrival", F.monotonically_increasing_id()).cache()
+    half, source = numbered.count() // 2, str(tmp_path / "lines")
+    early = numbered.orderBy("arrival").limit(half)
+    wh = Warehouse(spark, sf0001)
+    late = wh.dim_game.where("season_start IS NOT NULL").first()["season_start"]
+
+    def run(part, games):
+        part.coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(numbered.schema).parquet(source)
+        return ingest_stat_lines(spark, stream, str(tmp_path / "root"), "arrival", games=games, teams=wh.dim_team)
+
+    # The games of one season become known only after some of their lines have come.
+    run(early, wh.dim_game.where(F.col("season_start") != late))
+    for file in (tmp_path / "root" / "ledger" / "kept").rglob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    found = run(numbered.join(early, "arrival", "left_anti"), wh.dim_game)
+
+    lines = missing_to_null(numbered)
+    firsts = lines.groupBy(*models.STAT_LINE_KEYS).agg(F.min("arrival").alias("arrival")).select("arrival")
+    taken = lines.join(firsts, "arrival", "left_semi").drop("arrival")
+    want = Warehouse(spark, sf0001, inputs={"raw_game_skater_stats": taken}).agg_player_season_stats
+    assert rows(found.season_totals()) == rows(want)
