@@ -19,7 +19,8 @@ With game and team dimensions given, each batch also refreshes the season
 table. Its own lines are summed up and added to the sums of earlier batches,
 which are committed together with the lines they count, so totals are never
 double counted on a replay and no line is read again. Lines whose game isn't
-known yet are summed up by game, and join their season once it is.
+known yet are summed up by game, and join their season once it is. A game that
+is moved to another season later keeps its lines in the one they were added to.
 """
 
 from __future__ import annotations
